@@ -8,6 +8,7 @@ current end. All of them share :mod:`brickyard.operators.scd2`.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -120,7 +121,9 @@ def staff_history_merge_days_job(spark: SparkSession, base_dir: str, cut: dt.dat
 
 
 def staff_history_daily_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return staff_history_daily_load(spark, _staff(spark, base_dir))
+    """Daily load into a history table of its own per input folder, so reruns reuse it."""
+    tag = hashlib.sha256(base_dir.encode()).hexdigest()[:12]
+    return staff_history_daily_load(spark, _staff(spark, base_dir), table=f"staff_{tag}.history")
 
 
 def staff_current_end_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -52,6 +52,11 @@ def extract_schema(name: str) -> StructType:
     return StructType.fromDDL(EXTRACT_SCHEMAS[name])
 
 
+def extract_columns(name: str) -> list[str]:
+    """Declared column names, in order, without needing a session."""
+    return [part.split()[0] for part in EXTRACT_SCHEMAS[name].split(", ")]
+
+
 def extract_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 

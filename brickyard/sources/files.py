@@ -35,11 +35,18 @@ def scan_csv_header(spark: SparkSession, path: str, multi_line: bool = True,
 
 
 def scan_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True,
-                      sample_ratio: float = 1.0) -> DataFrame:
-    """Header-named CSV with column types inferred from the values."""
-    return (spark.read.option("header", True).option("inferSchema", True)
-            .option("samplingRatio", sample_ratio).option("multiLine", multi_line)
-            .option("escape", '"').option("quote", '"').csv(path))
+                      sample_ratio: float = 1.0, null_value: str | None = None) -> DataFrame:
+    """Header-named CSV with column types inferred from the values.
+
+    With the default ``null_value`` an empty field and empty text both read as NULL;
+    extracts that mark NULL with a token of their own (``\\N``) keep empty text.
+    """
+    reader = (spark.read.option("header", True).option("inferSchema", True)
+              .option("samplingRatio", sample_ratio).option("multiLine", multi_line)
+              .option("escape", '"').option("quote", '"'))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(path)
 
 
 def scan_csv_like(spark: SparkSession, path: str, template: DataFrame) -> DataFrame:
@@ -62,13 +69,13 @@ def scan_matching_files(spark: SparkSession, folder: str, glob: str,
 
 
 def csv_to_parquet(spark: SparkSession, src: str, dst: str, compression: str = "snappy",
-                   target_files: int | None = None) -> DataFrame:
+                   target_files: int | None = None, null_value: str | None = None) -> DataFrame:
     """Convert a CSV extract with a header into Parquet with inferred column types.
 
     Returns the written table read back. ``target_files`` bounds the number of output
     files; by default the scan's own split decides.
     """
-    df = scan_csv_inferred(spark, src)
+    df = scan_csv_inferred(spark, src, null_value=null_value)
     if target_files:
         df = df.repartition(target_files)
     df.write.mode("errorifexists").option("compression", compression).parquet(dst)
