@@ -38,6 +38,30 @@ def check_one_row_per_day(snapshots: DataFrame, keys: list[str], day_col: str) -
     return distinct
 
 
+def validate_batch(snapshots: DataFrame, keys: list[str], day_col: str,
+                   current_ends: DataFrame | None = None, end_col: str = "__current_end") -> tuple[DataFrame, bool]:
+    """Collapse exact repeats, fail on a key with two rows for one day, and report news.
+
+    One aggregation answers both questions: whether any key has two different rows
+    on one day (raises :class:`ConflictingSnapshotError`) and whether any row lies
+    after its key's current end in ``current_ends`` (or belongs to an unknown key).
+    Returns the distinct rows and that second answer.
+    """
+    distinct = snapshots.distinct()
+    per_day = distinct.groupBy(*keys, day_col).agg(F.count(F.lit(1)).alias("__n"))
+    if current_ends is None:
+        fresh = F.lit(True)
+    else:
+        per_day = per_day.join(current_ends, keys, "left")
+        fresh = F.col(end_col).isNull() | (F.col(day_col) > F.col(end_col))
+    where = F.struct(*[F.col(k) for k in keys], F.col(day_col))
+    stats = per_day.agg(F.max("__n").alias("n"), F.max_by(where, F.col("__n")).alias("at"),
+                        F.max(fresh.cast("int")).alias("fresh")).first()
+    if stats is not None and stats["n"] is not None and stats["n"] > 1:
+        raise ConflictingSnapshotError(f"different rows for one key and day: {stats['at'].asDict()}")
+    return distinct, bool(stats is not None and stats["fresh"])
+
+
 def compress_intervals(pieces: DataFrame, keys: list[str], tracked: list[str]) -> DataFrame:
     """Merge adjacent intervals with equal tracked values into versions and flag them.
 
@@ -91,28 +115,31 @@ def build_history(snapshots: DataFrame, keys: list[str], tracked: list[str], day
 
 
 def merge_snapshots(history: DataFrame, snapshots: DataFrame, keys: list[str], tracked: list[str],
-                    day_col: str) -> DataFrame:
+                    day_col: str, validated: bool = False) -> DataFrame:
     """Merge dated snapshots (one or many days) into a history in one pass.
 
     Days on or before a key's current end are ignored, so replays change nothing. Keys
     absent from the snapshots keep their rows untouched (no closing row).
+    ``validated`` skips the one-row-per-day check for batches already checked.
     """
     cols = [*keys, *tracked, START, END, FIRST, LAST]
-    valid = check_one_row_per_day(snapshots.filter(F.col(day_col).isNotNull())
-                                  .select(*keys, *tracked, day_col), keys, day_col)
+    rows = snapshots.filter(F.col(day_col).isNotNull()).select(*keys, *tracked, day_col)
+    valid = rows if validated else check_one_row_per_day(rows, keys, day_col)
     current = history.filter(F.col(LAST) == 1)
     ends = current.select(*keys, F.col(END).alias("__current_end"))
     fresh = (valid.join(ends, keys, "left")
              .filter(F.col("__current_end").isNull() | (F.col(day_col) > F.col("__current_end")))
              .drop("__current_end"))
-    touched = fresh.select(*keys).distinct()
-    reopened = (current.join(touched, keys, "left_semi")
+    # One join tags every history row with whether its key has new days; the two
+    # branches below read the same join, which Spark computes once (exchange reuse).
+    touched = fresh.select(*keys).distinct().withColumn("__touched", F.lit(True))
+    tagged = history.join(touched, keys, "left")
+    passthrough = tagged.filter(F.col("__touched").isNull() | (F.col(LAST) == 0)).select(*cols)
+    reopened = (tagged.filter(F.col("__touched").isNotNull() & (F.col(LAST) == 1))
                 .select(*keys, *tracked, START, END, F.col(FIRST).alias(_SEED_FLAG)))
     pieces = reopened.unionByName(day_pieces(fresh, day_col).withColumn(_SEED_FLAG, F.lit(None).cast("int")))
     rebuilt = compress_intervals(pieces, keys, tracked).select(*cols)
-    kept = history.join(touched, keys, "left_anti").select(*cols)
-    closed_touched = (history.filter(F.col(LAST) == 0).join(touched, keys, "left_semi").select(*cols))
-    return kept.unionByName(closed_touched).unionByName(rebuilt)
+    return passthrough.unionByName(rebuilt)
 
 
 # ---------------------------------------------------------------- set-valued versions

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from brickyard.functions import parse_compact_date, parse_day_month_year, parse_mdy_date
 from brickyard.operators import scd2
 from brickyard.operators.cleaning import add_fingerprint
-from brickyard.session import checkpoint_root
+from brickyard.session import checkpoint_root, scratch_path
 from brickyard.sources.catalog import create_database, publish_table, table_exists
 from brickyard.sources.extracts import read_extract
 
@@ -69,30 +69,43 @@ def load_staff_day(spark: SparkSession, snapshots: DataFrame, table: str, root:
     the run and leaves the table as it was. A day already loaded changes nothing and
     writes nothing. Returns whether a new version was written.
     """
-    valid = scd2.check_one_row_per_day(snapshots.filter(F.col(DAY).isNotNull()), STAFF_KEYS, DAY)
-    if table_exists(spark, table):
-        history = spark.table(table)
-        ends = history.filter(F.col(scd2.LAST) == 1).select(*STAFF_KEYS, F.col(scd2.END).alias("__end"))
-        pending = valid.join(ends, STAFF_KEYS, "left").filter(
-            F.col("__end").isNull() | (F.col(DAY) > F.col("__end")))
-        if pending.limit(1).count() == 0:
-            return False
-        merged = staff_history_merge(history, valid)
-    else:
-        merged = staff_history_build(valid)
-    publish_table(spark, merged, table, root)
+    batch = snapshots.filter(F.col(DAY).isNotNull()).select(*STAFF_KEYS, *STAFF_TRACKED, DAY)
+    if not table_exists(spark, table):
+        valid, _ = scd2.validate_batch(batch, STAFF_KEYS, DAY)
+        publish_table(spark, staff_history_build(valid), table, root)
+        return True
+    history = spark.table(table)
+    ends = history.filter(F.col(scd2.LAST) == 1).select(*STAFF_KEYS, F.col(scd2.END).alias("__current_end"))
+    valid, fresh = scd2.validate_batch(batch, STAFF_KEYS, DAY, ends)
+    if not fresh:
+        return False
+    merged = scd2.merge_snapshots(history, valid, STAFF_KEYS, STAFF_TRACKED, DAY, validated=True)
+    publish_table(spark, merged.select(*STAFF_COLUMNS), table, root)
     return True
 
 
+def stage_days(staff: DataFrame, path: str) -> DataFrame:
+    """Write parsed snapshots once, partitioned by day, and read them back.
+
+    Each daily run then reads only its own day's folder (partition pruning) instead of
+    scanning every snapshot again.
+    """
+    spark = staff.sparkSession
+    dated = staff.filter(F.col(DAY).isNotNull())
+    dated.repartition(DAY).write.mode("errorifexists").partitionBy(DAY).parquet(path)
+    return spark.read.schema(dated.schema).parquet(path)
+
+
 def staff_history_daily_load(spark: SparkSession, staff: DataFrame, table: str = "staff.history",
                              root: str | None = None) -> DataFrame:
     """Load every snapshot day in ascending order, one run per day, into ``table``."""
     database = table.split(".")[0]
     root = root or f"{checkpoint_root(spark)}/brickyard/tables/{database}"
     create_database(spark, database)
-    days = [r[0] for r in staff.select(DAY).filter(F.col(DAY).isNotNull()).distinct().orderBy(DAY).collect()]
+    staged = stage_days(staff, scratch_path(spark, "staff_days"))
+    days = [r[0] for r in staged.select(DAY).distinct().orderBy(DAY).collect()]
     for day in days:
-        load_staff_day(spark, staff.filter(F.col(DAY) == F.lit(day)), table, root)
+        load_staff_day(spark, staged.filter(F.col(DAY) == F.lit(day)), table, root)
     return spark.table(table)
 
 
