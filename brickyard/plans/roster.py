@@ -31,6 +31,8 @@ FLAGS = ["flight", "peak_human_condition", "mind_control"]
 HERO_COLUMNS = ["name", "alignment", *STATS, "total", "height", *FLAGS]
 
 SEED, TEAM_SIZE, GROUPS = 42, 5, 4
+# Largest group the jobs allow; the group count doubles until every group fits.
+MAX_GROUP_TEAMS = 1024
 
 
 def consolidate_heroes(heroes: DataFrame) -> DataFrame:
@@ -115,6 +117,20 @@ def team_scorecard(heroes: DataFrame, teams: DataFrame) -> DataFrame:
         "flight_count", "peak_human_count", "mind_control_count", "good_count")
 
 
+def group_count(teams: DataFrame, base: int = GROUPS, max_group: int = MAX_GROUP_TEAMS) -> int:
+    """``base`` doubled until groups hold at most ``max_group`` teams.
+
+    Group-stage pairs grow with the square of the group size; keeping groups bounded
+    keeps the pair count linear in the number of teams. Doubling keeps the count a
+    power of two times ``base``, as the knockout rounds need.
+    """
+    n = teams.select("team_id").distinct().count()
+    groups = base
+    while n > groups * max_group:
+        groups *= 2
+    return groups
+
+
 def draw_groups(teams: DataFrame, seed: int = SEED, groups: int = GROUPS) -> DataFrame:
     """Teams dealt into ``groups`` groups in a seeded order; sizes differ by at most one."""
     ids = teams.select("team_id").distinct()
@@ -198,10 +214,14 @@ def seeded_playoff(winners: DataFrame, strength: DataFrame, groups: int = GROUPS
 
 
 def hero_tournament(heroes_raw: DataFrame, seed: int = SEED, size: int = TEAM_SIZE,
-                    groups: int = GROUPS) -> DataFrame:
-    """The champion's ``team_id`` and ``team_name``; empty with fewer than ``groups`` teams."""
+                    groups: int | None = None) -> DataFrame:
+    """The champion's ``team_id`` and ``team_name``; empty with fewer than ``groups`` teams.
+
+    ``groups`` defaults to :func:`group_count` of the drawn teams.
+    """
     heroes = consolidate_heroes(heroes_raw)
     teams = draw_teams(heroes, seed, size)
+    groups = groups or group_count(teams)
     strength = team_strength(heroes, teams)
     drawn = draw_groups(teams, seed, groups)
     standings = group_standings(group_matches(strength, drawn), drawn)
@@ -244,31 +264,33 @@ def team_scorecard_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def draw_groups_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return draw_groups(_stage(spark, base_dir)[1])
+    teams = _stage(spark, base_dir)[1]
+    return draw_groups(teams, groups=group_count(teams))
 
 
 def group_matches_job(spark: SparkSession, base_dir: str) -> DataFrame:
     heroes, teams = _stage(spark, base_dir)
-    return group_matches(team_strength(heroes, teams), draw_groups(teams))
+    return group_matches(team_strength(heroes, teams), draw_groups(teams, groups=group_count(teams)))
 
 
 def group_standings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     heroes, teams = _stage(spark, base_dir)
-    drawn = draw_groups(teams)
+    drawn = draw_groups(teams, groups=group_count(teams))
     return group_standings(group_matches(team_strength(heroes, teams), drawn), drawn)
 
 
 def group_winners_job(spark: SparkSession, base_dir: str) -> DataFrame:
     heroes, teams = _stage(spark, base_dir)
-    strength, drawn = team_strength(heroes, teams), draw_groups(teams)
+    strength, drawn = team_strength(heroes, teams), draw_groups(teams, groups=group_count(teams))
     return group_winners(group_standings(group_matches(strength, drawn), drawn), strength)
 
 
 def seeded_playoff_job(spark: SparkSession, base_dir: str) -> DataFrame:
     heroes, teams = _stage(spark, base_dir)
-    strength, drawn = team_strength(heroes, teams), draw_groups(teams)
+    groups = group_count(teams)
+    strength, drawn = team_strength(heroes, teams), draw_groups(teams, groups=groups)
     winners = group_winners(group_standings(group_matches(strength, drawn), drawn), strength)
-    return seeded_playoff(winners, strength)
+    return seeded_playoff(winners, strength, groups)
 
 
 def hero_tournament_job(spark: SparkSession, base_dir: str) -> DataFrame:
