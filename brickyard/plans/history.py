@@ -54,6 +54,18 @@ def staff_current_end(history: DataFrame) -> DataFrame:
             .groupBy(*STAFF_KEYS).agg(F.max(scd2.END).alias("last_effective_day")))
 
 
+def staff_history_as_of(history: DataFrame, day: dt.date) -> DataFrame:
+    """Each employee's version in force on ``day``, with the day it was asked for.
+
+    Versions of one key never overlap, so at most one row per employee qualifies. The
+    two range conditions are plain column filters, so over a stored history table they
+    reach the Parquet scan as pushed filters.
+    """
+    on = F.lit(day).cast("date")
+    return (history.filter((F.col(scd2.START) <= on) & (F.col(scd2.END) >= on))
+            .select(on.alias("as_of_date"), *STAFF_COLUMNS))
+
+
 def loan_schedule_history(raw: DataFrame) -> DataFrame:
     """Set-valued history: a credit's version is its whole schedule on a day."""
     rows = raw.select(*LOAN_KEYS, parse_mdy_date(F.col("due_date")).alias("due_date"),
@@ -143,6 +155,10 @@ def staff_current_end_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return staff_current_end(staff_history_build_job(spark, base_dir))
 
 
+def staff_history_as_of_job(spark: SparkSession, base_dir: str, day: dt.date = DEFAULT_CUT) -> DataFrame:
+    return staff_history_as_of(staff_history_build_job(spark, base_dir), day)
+
+
 def loan_schedule_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return loan_schedule_history(read_extract(spark, base_dir, "loan_schedules"))
 
@@ -194,6 +210,9 @@ STAFF_HISTORY_BUILD_SQL = f"WITH {STAFF_HISTORY_CTE} SELECT {', '.join(STAFF_COL
 STAFF_HISTORY_MERGE_DAY_SQL = STAFF_HISTORY_BUILD_SQL
 STAFF_HISTORY_MERGE_DAYS_SQL = STAFF_HISTORY_BUILD_SQL
 STAFF_HISTORY_DAILY_LOAD_SQL = STAFF_HISTORY_BUILD_SQL
+STAFF_HISTORY_AS_OF_SQL = (f"WITH {STAFF_HISTORY_CTE} SELECT DATE '{DEFAULT_CUT.isoformat()}' AS as_of_date, "
+                           f"{', '.join(STAFF_COLUMNS)} FROM flagged WHERE effective_start_date <= "
+                           f"DATE '{DEFAULT_CUT.isoformat()}' AND effective_end_date >= DATE '{DEFAULT_CUT.isoformat()}'")
 STAFF_CURRENT_END_SQL = (f"WITH {STAFF_HISTORY_CTE} SELECT employee_id, effective_end_date AS "
                          "last_effective_day FROM flagged WHERE is_last = 1")
 

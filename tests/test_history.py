@@ -14,6 +14,7 @@ CASES = [
     (hi.staff_history_merge_day_job, hi.STAFF_HISTORY_MERGE_DAY_SQL),
     (hi.staff_history_merge_days_job, hi.STAFF_HISTORY_MERGE_DAYS_SQL),
     (hi.staff_current_end_job, hi.STAFF_CURRENT_END_SQL),
+    (hi.staff_history_as_of_job, hi.STAFF_HISTORY_AS_OF_SQL),
     (hi.loan_schedule_history_job, hi.LOAN_SCHEDULE_HISTORY_SQL),
     (hi.row_fingerprint_job, hi.ROW_FINGERPRINT_SQL),
 ]
