@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -219,9 +220,11 @@ def promote_buffer(rows: DataFrame, key: str, attrs: list[str]) -> DataFrame:
 
     A row equal (NULL-safe) to the row just before it in ``valid_from`` order is
     dropped; each kept row's ``valid_to`` is the next kept row's ``valid_from``, NULL
-    for the last, and every row becomes 'processed'. Idempotent.
+    for the last, and every row becomes 'processed'. Rows of one key with the same
+    ``valid_from`` are taken in attribute order, so the result does not depend on
+    partition order. Idempotent.
     """
-    w = Window.partitionBy(key).orderBy(VALID_FROM)
+    w = Window.partitionBy(key).orderBy(VALID_FROM, *attrs)
     values = F.struct(*[F.col(c) for c in attrs])
     prev = F.lag(values).over(w)
     kept = rows.withColumn("__same", F.coalesce(values.eqNullSafe(prev) & prev.isNotNull(), F.lit(False)))
@@ -303,6 +306,26 @@ def initial_load(spark: SparkSession, listings: DataFrame, reviews: DataFrame,
     return table_row_counts(spark, {t: f"{database}.{t}" for t in names})
 
 
+def promote_vault(spark: SparkSession, database: str, root: str | None = None) -> DataFrame:
+    """Promote every link and satellite table of ``database`` and replace each in place.
+
+    Each table is promoted by its own key and compared columns (``LINK_PROMOTION``);
+    the promoted rows go to a new version folder before the table is switched, so a
+    failure leaves the buffered table readable. Returns, per table, its rows and its
+    open versions (``valid_to`` NULL, one per key).
+    """
+    root = root or vault_root(spark, database)
+    for name, (key, attrs) in LINK_PROMOTION.items():
+        table = f"{database}.{name}"
+        publish_table(spark, promote_buffer(spark.table(table), key, attrs), table, root)
+    parts = [spark.table(f"{database}.{name}")
+             .agg(F.count(F.lit(1)).alias("row_count"),
+                  F.count(F.when(F.col(VALID_TO).isNull(), 1)).alias("open_versions"))
+             .select(F.lit(name).alias("table_name"), "row_count", "open_versions")
+             for name in LINK_PROMOTION]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- jobs over the extracts
 
 def _extracts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -391,6 +414,18 @@ def vault_promote_buffer_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return promote_buffer(buffered, key, attrs)
 
 
+def vault_promote_all_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every link and satellite as buffered rows, then promote the whole vault."""
+    listings, reviews = _extracts(spark, base_dir)
+    database = _database_for(base_dir) + "_promoted"
+    root = vault_root(spark, database)
+    load_reference_tables(spark, listings, reviews, database, root)
+    for name, df in vault_tables(spark, listings, reviews, database, BUFFER).items():
+        if name in LINK_PROMOTION:
+            publish_table(spark, df, f"{database}.{name}", root)
+    return promote_vault(spark, database, root)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _sql_dictionary(d: Dictionary) -> str:
@@ -505,3 +540,27 @@ def encode_messages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The lodging extracts as CSV messages on the hosts, listings and reviews topics."""
     from brickyard.streaming.messages import encode_messages
     return encode_messages(*_extracts(spark, base_dir))
+
+
+def _sql_promoted_counts(source: str, key: str, attrs: list[str]) -> str:
+    same = " AND ".join(f"{a} IS NOT DISTINCT FROM lag({a}) OVER w" for a in attrs)
+    order = ", ".join(["valid_from", *[f"{a} NULLS FIRST" for a in attrs]])
+    return f"""SELECT count(*) AS row_count, count(*) FILTER (WHERE valid_to IS NULL) AS open_versions FROM (
+  SELECT lead(valid_from) OVER (PARTITION BY {key} ORDER BY {order}) AS valid_to FROM (
+    SELECT *, lag(valid_from) OVER w IS NOT NULL AND {same} AS same
+    FROM ({source}) WINDOW w AS (PARTITION BY {key} ORDER BY {order})) WHERE NOT same)"""
+
+
+_BUFFERED_SQL = {
+    "link_host_listing": _sql_link("listings", HUBS["hub_hosts"], "host_id", HUBS["hub_listings"], "id",
+                                   "valid_as_of", BUFFER),
+    "link_review_listing": _sql_link("reviews", HUBS["hub_reviews"], "id", HUBS["hub_listings"], "listing_id",
+                                     "CAST(review_date AS TIMESTAMP)", BUFFER),
+    "link_review_user": _sql_link("reviews", HUBS["hub_reviews"], "id", HUBS["hub_users"], "user_id",
+                                  "CAST(review_date AS TIMESTAMP)", BUFFER),
+    "sat_hosts": SAT_HOSTS_SQL, "sat_listings": SAT_LISTINGS_SQL, "sat_users": SAT_USERS_SQL,
+    "sat_reviews": SAT_REVIEWS_SQL,
+}
+VAULT_PROMOTE_ALL_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, row_count, open_versions FROM ({_sql_promoted_counts(q, *LINK_PROMOTION[t])})"
+    for t, q in _BUFFERED_SQL.items())

@@ -13,7 +13,8 @@ from tests.rowcompare import assert_same_rows, duck_rows, spark_rows
 
 NAMES = ["ref_listing_locations", "ref_response_times", "ref_property_types", "ref_countries", "hub_hosts",
          "hub_listings", "hub_reviews", "hub_users", "link_host_listing", "link_review_listing",
-         "link_review_user", "sat_hosts", "sat_listings", "sat_users", "sat_reviews", "vault_promote_buffer"]
+         "link_review_user", "sat_hosts", "sat_listings", "sat_users", "sat_reviews", "vault_promote_buffer",
+         "vault_promote_all"]
 
 
 @pytest.mark.parametrize("name", NAMES)
