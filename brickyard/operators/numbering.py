@@ -18,15 +18,17 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from brickyard.session import checkpoint_root, shuffle_partitions
 
-_PART, _POS, _OFFSET = "__part", "__pos", "__offset"
+_PART, _POS, _OFFSET, _TOTAL = "__part", "__pos", "__offset", "__total"
 
 
 def number_rows(df: DataFrame, order: list[Column | str], id_col: str, start: int = 1,
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, total_col: str | None = None) -> DataFrame:
     """Add ``id_col`` = start, start+1, ... following ``order`` (ascending, NULLs first).
 
     Rows that tie on ``order`` get distinct numbers in an unspecified order, so callers
-    pass a unique order when the numbers must be reproducible.
+    pass a unique order when the numbers must be reproducible. With ``total_col`` every
+    row also carries the number of rows, taken from the same per-partition counts, so
+    callers that cut by the total need no separate count.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -39,14 +41,17 @@ def number_rows(df: DataFrame, order: list[Column | str], id_col: str, start: in
     # monotonically_increasing_id puts the partition index in the upper 31 bits.
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias(_OFFSET))
+    offsets = counts.select(_PART, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias(_OFFSET),
+                            F.sum("__n").over(Window.partitionBy()).alias(_TOTAL))
     local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("bigint"), 33)
-    return (tagged.join(F.broadcast(offsets), _PART)
-            .withColumn(id_col, (F.col(_OFFSET) + local + F.lit(start)).cast("int"))
-            .drop(_PART, _POS, _OFFSET))
+    numbered = (tagged.join(F.broadcast(offsets), _PART)
+                .withColumn(id_col, (F.col(_OFFSET) + local + F.lit(start)).cast("int")))
+    if total_col:
+        numbered = numbered.withColumn(total_col, F.col(_TOTAL))
+    return numbered.drop(_PART, _POS, _OFFSET, _TOTAL)
 
 
 def seeded_positions(df: DataFrame, seed_key: Column, tie_key: Column | str,
-                     pos_col: str = "position") -> DataFrame:
+                     pos_col: str = "position", total_col: str | None = None) -> DataFrame:
     """0-based positions in a reproducible random order: ``seed_key``, then ``tie_key``."""
-    return number_rows(df, [seed_key, tie_key], pos_col, start=0)
+    return number_rows(df, [seed_key, tie_key], pos_col, start=0, total_col=total_col)

@@ -24,6 +24,7 @@ from brickyard.operators.cleaning import lowercase_columns
 from brickyard.operators.joins import pairs_within_group
 from brickyard.operators.numbering import seeded_positions
 from brickyard.operators.ranking import desc_flag, pick_first
+from brickyard.session import checkpoint_root
 from brickyard.sources.extracts import read_extract
 
 STATS = ["intelligence", "strength", "speed", "durability", "power", "combat"]
@@ -51,8 +52,8 @@ def consolidate_heroes(heroes: DataFrame) -> DataFrame:
 def draw_teams(heroes: DataFrame, seed: int = SEED, size: int = TEAM_SIZE) -> DataFrame:
     """Disjoint teams of exactly ``size`` in a seeded order; the remainder sits out."""
     names = heroes.select("name").distinct()
-    placed = seeded_positions(names, seeded_digest(seed, "name"), "name")
-    full = (placed.count() // size) * size
+    placed = seeded_positions(names, seeded_digest(seed, "name"), "name", total_col="__total")
+    full = F.floor(F.col("__total") / size) * size
     return (placed.filter(F.col("position") < full)
             .select((F.col("position") / size).cast("int").alias("team_id"), "name"))
 
@@ -109,6 +110,17 @@ def team_strength(heroes: DataFrame, teams: DataFrame) -> DataFrame:
         F.count_if(F.col("alignment") == "good").alias("good_count"))
 
 
+def settled_strength(heroes: DataFrame, teams: DataFrame) -> DataFrame:
+    """:func:`team_strength` written once to the shared checkpoint folder.
+
+    The group stage, the group winners and every knockout round read the team
+    strengths; checkpointing them computes the consolidation and member join once and
+    gives the later steps a short plan. One row per team, a fifth of the heroes.
+    """
+    checkpoint_root(heroes.sparkSession)
+    return team_strength(heroes, teams).checkpoint(eager=True)
+
+
 def team_scorecard(heroes: DataFrame, teams: DataFrame) -> DataFrame:
     """Team scores with the top-three means rounded to one decimal."""
     return team_strength(heroes, teams).select(
@@ -222,7 +234,7 @@ def hero_tournament(heroes_raw: DataFrame, seed: int = SEED, size: int = TEAM_SI
     heroes = consolidate_heroes(heroes_raw)
     teams = draw_teams(heroes, seed, size)
     groups = groups or group_count(teams)
-    strength = team_strength(heroes, teams)
+    strength = settled_strength(heroes, teams)
     drawn = draw_groups(teams, seed, groups)
     standings = group_standings(group_matches(strength, drawn), drawn)
     playoff = seeded_playoff(group_winners(standings, strength), strength, groups)
@@ -281,14 +293,14 @@ def group_standings_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def group_winners_job(spark: SparkSession, base_dir: str) -> DataFrame:
     heroes, teams = _stage(spark, base_dir)
-    strength, drawn = team_strength(heroes, teams), draw_groups(teams, groups=group_count(teams))
+    strength, drawn = settled_strength(heroes, teams), draw_groups(teams, groups=group_count(teams))
     return group_winners(group_standings(group_matches(strength, drawn), drawn), strength)
 
 
 def seeded_playoff_job(spark: SparkSession, base_dir: str) -> DataFrame:
     heroes, teams = _stage(spark, base_dir)
     groups = group_count(teams)
-    strength, drawn = team_strength(heroes, teams), draw_groups(teams, groups=groups)
+    strength, drawn = settled_strength(heroes, teams), draw_groups(teams, groups=groups)
     winners = group_winners(group_standings(group_matches(strength, drawn), drawn), strength)
     return seeded_playoff(winners, strength, groups)
 
