@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from brickyard.functions import leading_part, seeded_digest
 from brickyard.operators.ranking import pick_first
+from brickyard.session import checkpoint_root
 from brickyard.sources.extracts import read_extract
 
 ARTIST_SEPARATOR = "; "
@@ -170,10 +171,15 @@ def plan_lineups(eligibility: DataFrame, favourites: DataFrame, profiles: DataFr
     spark = eligibility.sparkSession
     heads = (favourites.select("rank", "artist_name")
              .join(profiles, "artist_name", "left").join(eligibility.select("artist_name", "energetic"), "artist_name"))
+    # The candidate pool is computed once (songs summed, profiles joined) and written to
+    # the shared checkpoint folder; every line-up step then reads it instead of
+    # recomputing it from the song table. One row per eligible artist.
+    checkpoint_root(spark)
     pool = (eligibility.filter("eligible").select("artist_name", "energetic")
             .join(favourites.select("artist_name"), "artist_name", "left_anti")
             .join(profiles, "artist_name", "left")
-            .withColumn("order_key", seeded_digest(seed, "artist_name")))
+            .withColumn("order_key", seeded_digest(seed, "artist_name"))
+            .checkpoint(eager=True))
     n_mix = len(FORBIDDEN_MIXES)
     chosen: DataFrame | None = None
     for head in heads.orderBy("rank").collect():
