@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from brickyard.llm import substring_dedup
+from brickyard.llm import substring_dedup, toxicity
 
 
 def _read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -19,3 +19,13 @@ def repeated_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words removed per document because their 35-word window repeats in the corpus."""
     kept = substring_dedup.remove_repeats(_read(spark, base_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score per document, learned without the fifth of the ids that is held out."""
+    documents = _read(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scorer = toxicity.train(documents, _read(spark, base_dir, "labels").where(~held_out))
+    scored = toxicity.score_texts(documents, scorer)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
