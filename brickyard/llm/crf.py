@@ -109,16 +109,15 @@ def marginals(score: np.ndarray, first: np.ndarray, transition: np.ndarray,
     return out, expected
 
 
-def fit(features: np.ndarray, first: np.ndarray, label: np.ndarray, epochs: int = 6,
-        texts_per_step: int = 256, rate: float = 0.5) -> Model:
-    """Maximise the likelihood of word labels by adaptive gradient steps over groups of texts."""
-    model, seen, order = Model(), None, np.random.default_rng(7)
+def fit(features: np.ndarray, first: np.ndarray, label: np.ndarray, epochs: int = 4,
+        steps: int = 16, rate: float = 0.5) -> Model:
+    """Maximise the likelihood of word labels by adaptive gradient steps, ``steps`` per epoch."""
+    model, order = Model(), np.random.default_rng(7)
     seen = np.full(len(model.weight), 1e-2)
     seen_t, seen_b = np.full((2, 2), 1.0), 1.0
     for _ in range(epochs):
         texts = order.permutation(len(first) - 1)
-        for begin in range(0, len(texts), texts_per_step):
-            group = texts[begin:begin + texts_per_step]
+        for group in np.array_split(texts, min(steps, len(texts))):
             size = np.diff(first)[group]
             offsets = np.append(0, np.cumsum(size))
             rows = np.repeat(first[group] - offsets[:-1], size) + np.arange(offsets[-1])

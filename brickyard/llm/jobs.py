@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from brickyard.llm import substring_dedup, toxicity
+from brickyard.llm import jaccard_join, substring_dedup, toxicity
 
 
 def _read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -29,3 +29,8 @@ def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = toxicity.score_texts(documents, scorer)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
+
+
+def similar_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classes of documents that share 85% of their shingles of four words."""
+    return jaccard_join.similar_documents(_read(spark, base_dir, "documents"), width=4, percent=85)

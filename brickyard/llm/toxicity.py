@@ -78,7 +78,7 @@ def train(documents: DataFrame, labels: DataFrame, most_toxic: int = 1000, most_
         return Scorer(crf.Model(), 0.0, float(np.log(share / (1 - share))))
     words = split_words(sample["text"].combine_chunks(), lower=True)
     features = crf.word_features(words)
-    field = crf.fit(features, words.first, _label_words(features, words, toxic), epochs=4)
+    field = crf.fit(features, words.first, _label_words(features, words, toxic))
     chance, _ = crf.marginals(field.scores(features), words.first, field.transition)
     weight = np.where(toxic, sizes.get(1, 1) / toxic.sum(), sizes.get(0, 1) / (~toxic).sum())
     return Scorer(field, *_logistic(_evidence(chance, words), toxic, weight / weight.mean()))
