@@ -116,17 +116,8 @@ def _links(documents: DataFrame, sets: DataFrame, width: int, percent: int) -> D
             .groupBy("candidates", "i", "j").applyInArrow(_join_block_pair(width, percent), "a long, b long"))
 
 
-def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents by Jaccard similarity of their shingles of ``width`` words.
-
-    Two documents link when 100 * |intersection| >= ``percent`` * |union|. Words are split
-    at ASCII white space and A-Z are lower-cased. Returns one row per input row:
-    ``doc_id``, ``n_shingles`` (distinct), and ``component_id``, the smallest ``doc_id``
-    reachable by links, itself included. A text with fewer words than a shingle is one
-    shingle. Null and empty texts have none and link with nothing. Repeated rows link.
-    A null id stays null and never names a component with other ids. Other columns are
-    ignored.
-    """
+def _classify(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per row its key, id, set size, class (null without words) and the class's smallest id."""
     n_bands = math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** BAND))
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     schema = T.StructType([keyed.schema["doc_id"], *[T.StructField(c, T.LongType()) for c in ("row_key", "n_shingles", "set_id")],
@@ -140,7 +131,37 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     found = connected_components(_links(keyed, sets, width, percent), "a", "b").toDF("set_id", "label")
     named = sets.select("set_id", "first_doc").join(found, "set_id")
     smallest = named.groupBy("label").agg(F.min("first_doc").alias("joined_doc"))
-    classes = named.join(smallest, "label").select("set_id", "joined_doc")
+    classes = named.join(smallest, "label").select("set_id", "label", "joined_doc")
     copies = sets.select("set_id", "first_doc")
-    return (sketched.select("doc_id", "n_shingles", "set_id").join(copies, "set_id", "left").join(classes, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("joined_doc", "first_doc", "doc_id").alias("component_id")))
+    return (sketched.drop("bands").join(copies, "set_id", "left").join(classes, "set_id", "left")
+            .select("row_key", "doc_id", "n_shingles", F.coalesce("label", "set_id").alias("class_id"),
+                    F.coalesce("joined_doc", "first_doc", "doc_id").alias("component_id")))
+
+
+def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents by Jaccard similarity of their shingles of ``width`` words.
+
+    Two documents link when 100 * |intersection| >= ``percent`` * |union|. Words are split
+    at ASCII white space and A-Z are lower-cased. Returns one row per input row:
+    ``doc_id``, ``n_shingles`` (distinct), and ``component_id``, the smallest ``doc_id``
+    reachable by links, itself included. A text with fewer words than a shingle is one
+    shingle. Null and empty texts have none and link with nothing. Repeated rows link.
+    A null id stays null and never names a component with other ids. Other columns are
+    ignored.
+    """
+    return _classify(documents, width, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The documents that remain when each class of similar ones keeps its smallest id.
+
+    Takes the rules of :func:`similar_documents` and returns all columns. Texts without
+    words stay. Of rows with equal id and text one stays.
+    """
+    rows = _classify(documents, width, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    chosen = (rows.where("class_id is not null").groupBy("class_id").agg(first).select("first.row_key")
+              .union(rows.where("class_id is null").select("row_key")))
+    key = F.xxhash64("doc_id", "text")
+    return (documents.withColumn("__row_key", key).join(chosen.withColumnRenamed("row_key", "__row_key"), "__row_key", "left_semi")
+            .dropDuplicates(["__row_key"]).drop("__row_key"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from brickyard.llm import jaccard_join, substring_dedup, toxicity
+from brickyard.llm import bpe, jaccard_join, mixing, nearest, substring_dedup, toxicity
 
 
 def _read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -34,3 +34,25 @@ def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classes of documents that share 85% of their shingles of four words."""
     return jaccard_join.similar_documents(_read(spark, base_dir, "documents"), width=4, percent=85)
+
+
+def source_mix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes from each document."""
+    mixed = mixing.mix_sources(_read(spark, base_dir, "documents").select("doc_id", "source", "text"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def nearest_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    vectors = _read(spark, base_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def token_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token counts per document, with digests of the ids and of the bytes decoded from them."""
+    ranks = bpe.read_ranks()
+    encoded = bpe.encode_texts(_read(spark, base_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return bpe.decode_ids(encoded, ranks).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -5,7 +5,7 @@ import numpy as np
 
 from brickyard.llm import jaccard_join
 from brickyard.llm.components import connected_components
-from brickyard.llm.jaccard_join import similar_documents
+from brickyard.llm.jaccard_join import keep_one_of_each, similar_documents
 from brickyard.llm.signature_tree import link_similar, similar
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -64,6 +64,8 @@ def test_repeated_null_and_no_rows(spark):
     got = sorted(((r.doc_id or -1), r.component_id or -1) for r in similar_documents(table).collect())
     assert got == [(-1, -1), (-1, 4), (4, 4), (4, 4), (9, 9)]
     assert similar_documents(table.where("doc_id = 1")).count() == 0
+    kept = {(r.doc_id, r.text) for r in keep_one_of_each(table).collect()}
+    assert kept == {(None, None), (4, "a b c d e"), (9, "z")} and keep_one_of_each(table).count() == 3
 
 
 def test_tree_tests_every_pair_that_matters():
