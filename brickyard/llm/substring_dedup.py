@@ -8,7 +8,7 @@ the work small:
 1. Each text is parsed into symbols, and symbols are counted over the corpus. A short
    symbol seen once proves every window around it unique. A long symbol seen twice is a
    repeat by itself.
-2. The windows that no short symbol rules out are counted by a 128-bit hash. The windows
+2. The windows that no short symbol rules out are counted by a 96-bit hash. The windows
    inside a shared long symbol are alike in all its texts, so only one of them, the
    owner, counts them.
 
@@ -123,7 +123,7 @@ def _window_rows(window: int):
                 one, two = _window_hashes(word_hash, at, window)
                 text = words.text_of()[at]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(one.view(np.int64)), pa.array(two.view(np.int64)),
+                    [pa.array(one.view(np.int64)), pa.array((two >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                      pa.array(piece[_KEY].to_numpy()[text]), pa.array(at - words.first[text])],
                     names=["one", "two", _KEY, "at"])
     return run
@@ -183,8 +183,8 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
             .agg(F.collect_list(F.when(F.col("n") == 1, F.col("name"))).alias(_ONCE),
                  F.collect_list(F.when(F.col("n") > 1, F.col("name"))).alias(_OWNED)))
     marked = keyed.join(held, _KEY, "left")
-    windows = marked.select(_KEY, "text", _ONCE, _OWNED).mapInArrow(
-        _window_rows(window), f"one long, two long, {_KEY} long, at long")
+    # Both passes over the texts read the same columns, so Spark shuffles the texts once.
+    windows = marked.mapInArrow(_window_rows(window), f"one long, two int, {_KEY} long, at long")
     singles = (windows.groupBy("one", "two")
                .agg(F.count(F.lit(1)).alias("n"), F.max(_KEY).alias(_KEY), F.max("at").alias("at"))
                .where("n = 1").groupBy(_KEY).agg(F.collect_list("at").alias(_SINGLE)))
