@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from brickyard.llm import bpe, jaccard_join, mixing, nearest, substring_dedup, toxicity
+from brickyard.llm import bpe, embedding_dedup, jaccard_join, mixing, nearest, substring_dedup, toxicity
 
 
 def _read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -56,3 +56,8 @@ def token_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return bpe.decode_ids(encoded, ranks).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings that link at a cosine of 0.9."""
+    return embedding_dedup.near_duplicates(_read(spark, base_dir, "embeddings"), least=0.9)
