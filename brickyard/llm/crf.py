@@ -22,14 +22,17 @@ _TRIM = np.zeros(256, dtype=bool)
 _TRIM[np.frombuffer(b".,;:!?\"'()[]", dtype=np.uint8)] = True
 
 
+def bare_words(words: Words) -> Words:
+    """The same words without a closing mark."""
+    end = words.end - (_TRIM[words.data[words.end - 1]] & (words.end - words.start > 1))
+    return Words(words.data, words.text_at, words.start, end, words.first)
+
+
 def word_features(words: Words) -> np.ndarray:
-    """Feature numbers, one row per word: the word without closing marks, and its beginnings."""
-    end = words.end.copy()
-    trim = _TRIM[words.data[end - 1]] & (end - words.start > 1)
-    end[trim] -= 1
-    bare = Words(words.data, words.text_at, words.start, end, words.first)
+    """Feature numbers, one row per word: the word without a closing mark, and its beginnings."""
+    bare = bare_words(words)
     at_byte = np.ndarray(len(words.data) - 7, dtype="<u8", buffer=words.data, strides=(1,))
-    head, size = at_byte[words.start], end - words.start
+    head, size = at_byte[words.start], bare.end - bare.start
     columns = [bare.hashes()]
     for k in PREFIXES:
         columns.append(mix((head & _TAIL[np.minimum(size, k)]) + np.uint64(k << 56)))

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from brickyard.llm import bpe, embedding_dedup, jaccard_join, mixing, nearest, substring_dedup, toxicity
+from brickyard.llm import (
+    bpe, embedding_dedup, jaccard_join, license_scan, mixing, nearest, substring_dedup, toxicity)
 
 
 def _read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -61,3 +62,8 @@ def token_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of embeddings that link at a cosine of 0.9."""
     return embedding_dedup.near_duplicates(_read(spark, base_dir, "embeddings"), least=0.9)
+
+
+def licenses_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence notices per document, with coverage and character ranges."""
+    return license_scan.scan_licenses(_read(spark, base_dir, "documents").select("doc_id", "text")).drop("text")
