@@ -41,6 +41,7 @@ class Encoder(dict):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self._shift = ((max(self.ranks.values()) + 1).bit_length() + 1) // 2
         self._nodes = [0] * (1 << self._shift)
+        self._of_two = [self.ranks.get(bytes((a, b)), -1) for a in range(256) for b in range(256)]
         # Python counts four control characters as white space that Unicode does not.
         unicode_pattern = pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
         self.split = regex.compile(unicode_pattern).findall
@@ -66,7 +67,8 @@ class Encoder(dict):
         rank_of, n, shift, nodes, buckets, top = ranks.get, len(piece), self._shift, self._nodes, {}, 0
         low_bits = (1 << shift) - 1
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        pair = [rank_of(piece[i:i + 2], -1) for i in range(n - 1)]      # by the pair's first byte
+        two = self._of_two
+        pair = [two[a << 8 | b] for a, b in zip(piece, piece[1:])]      # by the pair's first byte
         pair.append(-1)
         fresh = [(rank, i) for i, rank in enumerate(pair) if rank >= 0]
         while fresh or top:
@@ -166,16 +168,24 @@ def decode_ids(tokens: DataFrame, rank_file: bytes) -> DataFrame:
     ranks = tokens.sparkSession.sparkContext.broadcast(rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_id = {rank: token for token, rank in encoder(ranks.value).ranks.items()}
+        ranks_of = encoder(ranks.value).ranks
+        by_id = sorted(ranks_of, key=ranks_of.get)
+        size = np.zeros(max(ranks_of.values()) + 1, dtype=np.int64)
+        size[sorted(ranks_of.values())] = [len(token) for token in by_id]
+        start, data = np.cumsum(size) - size, np.frombuffer(b"".join(by_id), dtype=np.uint8)
         for batch in batches:
             for begin in range(0, batch.num_rows, 512):
                 piece = batch.slice(begin, 512)
                 lists = piece["token_ids"]
-                flat = lists.flatten().to_numpy(zero_copy_only=False).tolist()
-                end = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-                texts = [b"".join(map(by_id.__getitem__, flat[a:b])) for a, b in zip([0, *end[:-1]], end)]
-                yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(texts, pa.binary())],
-                                                 names=[*piece.schema.names, "decoded"])
+                ids = lists.flatten().to_numpy(zero_copy_only=False)
+                if len(ids) and (ids.min() < 0 or not size[ids].all()):
+                    raise ValueError("token id outside the vocabulary")
+                end = np.cumsum(size[ids])
+                source = np.repeat(start[ids] - (end - size[ids]), size[ids]) + np.arange(end[-1] if len(end) else 0)
+                last = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+                offsets = np.append(0, np.append(0, end)[last]).astype(np.int32)
+                texts = pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(data[source])])
+                yield pa.RecordBatch.from_arrays([*piece.columns, texts], names=[*piece.schema.names, "decoded"])
 
     schema = T.StructType([*tokens.schema.fields, T.StructField("decoded", T.BinaryType())])
     return tokens.mapInArrow(run, schema)
