@@ -28,7 +28,7 @@ from brickyard.llm.words import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-_CACHED_PIECES = 1_000_000
+_CACHED_PIECES = 250_000    # twice: what was used since the last turnover, and before it
 _CACHED_LENGTH = 48
 
 
@@ -37,6 +37,7 @@ class Encoder(dict):
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         super().__init__()
+        self._older: dict[str, bytes] = {}
         pairs = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self._shift = ((max(self.ranks.values()) + 1).bit_length() + 1) // 2
@@ -47,9 +48,10 @@ class Encoder(dict):
         self.split = regex.compile(unicode_pattern).findall
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self.merge(piece.encode())).tobytes()
+        ids = self._older.get(piece) or array("i", self.merge(piece.encode())).tobytes()
         if len(piece) <= _CACHED_LENGTH:
             if len(self) >= _CACHED_PIECES:
+                self._older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids

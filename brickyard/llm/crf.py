@@ -33,10 +33,11 @@ def word_features(words: Words) -> np.ndarray:
     bare = bare_words(words)
     at_byte = np.ndarray(len(words.data) - 7, dtype="<u8", buffer=words.data, strides=(1,))
     head, size = at_byte[words.start], bare.end - bare.start
-    columns = [bare.hashes()]
-    for k in PREFIXES:
-        columns.append(mix((head & _TAIL[np.minimum(size, k)]) + np.uint64(k << 56)))
-    return (np.stack(columns, axis=1) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
+    out = np.empty((len(size), 1 + len(PREFIXES)), dtype=np.int32)
+    out[:, 0] = bare.hashes() >> np.uint64(64 - FEATURE_BITS)
+    for column, k in enumerate(PREFIXES, 1):
+        out[:, column] = mix((head & _TAIL[np.minimum(size, k)]) + np.uint64(k << 56)) >> np.uint64(64 - FEATURE_BITS)
+    return out
 
 
 @dataclass

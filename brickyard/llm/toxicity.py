@@ -33,20 +33,23 @@ class Scorer:
         return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.offset, -30, 30)))
 
 
-def _evidence(chance: np.ndarray, words: Words) -> np.ndarray:
-    """Log of the summed squared marginals per text; squares mute words that are merely unusual."""
-    total = np.bincount(words.text_of(), weights=chance * chance, minlength=len(words.first) - 1)
-    return np.log(total + 1e-3)
+def _evidence(field: crf.Model, features: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log of the summed squared marginals per text, and the marginals themselves.
+
+    Squares mute words that are merely unusual.
+    """
+    chance, _ = crf.marginals(field.scores(features), first, field.transition)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    return np.log(np.bincount(text, weights=chance * chance, minlength=len(first) - 1) + 1e-3), chance
 
 
-def _label_words(features: np.ndarray, words: Words, toxic: np.ndarray) -> np.ndarray:
+def _label_words(features: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Mark the words of toxic texts that have a feature which other texts lack.
 
     Support is counted in different preceding words, so copies of one text count once.
     The least support is what chance would not give a single feature of the sample.
     """
-    text, n = words.text_of(), 1 << crf.FEATURE_BITS
-    bad = toxic[text]
+    n, bad = 1 << crf.FEATURE_BITS, np.repeat(toxic, np.diff(first))
     before = np.append(0, features[:-1, 0]).astype(np.int64)
     least = np.log(1e7) / np.log(1 / np.clip(bad.mean(), 1e-3, 0.9))
     telling = np.zeros(n, dtype=bool)
@@ -76,12 +79,22 @@ def train(documents: DataFrame, labels: DataFrame, most_toxic: int = 1000, most_
     if toxic.all() or not toxic.any():
         share = np.clip(toxic.mean() if len(toxic) else 0.0, 1e-6, 1 - 1e-6)
         return Scorer(crf.Model(), 0.0, float(np.log(share / (1 - share))))
-    words = split_words(sample["text"].combine_chunks(), lower=True)
-    features = crf.word_features(words)
-    field = crf.fit(features, words.first, _label_words(features, words, toxic))
-    chance, _ = crf.marginals(field.scores(features), words.first, field.transition)
+    # Taken piece by piece, so that the planning process holds little beside the features.
+    counts, parts = [], []
+    for batch in sample.select(["text"]).to_batches():
+        for piece in slices(batch, "text"):
+            words = split_words(piece["text"], lower=True)
+            counts.append(words.counts)
+            parts.append(crf.word_features(words))
+    first, features = np.append(0, np.cumsum(np.concatenate(counts))), np.concatenate(parts)
+    del parts, sample
+    field = crf.fit(features, first, _label_words(features, first, toxic))
+    evidence = np.empty(len(toxic))
+    for k in range(0, len(toxic), 500):
+        cut = first[k:k + 501]
+        evidence[k:k + 500], _ = _evidence(field, features[cut[0]:cut[-1]], cut - cut[0])
     weight = np.where(toxic, sizes.get(1, 1) / toxic.sum(), sizes.get(0, 1) / (~toxic).sum())
-    return Scorer(field, *_logistic(_evidence(chance, words), toxic, weight / weight.mean()))
+    return Scorer(field, *_logistic(evidence, toxic, weight / weight.mean()))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -112,10 +125,9 @@ def score_texts(documents: DataFrame, scorer: Scorer) -> DataFrame:
         for batch in batches:
             for piece in slices(batch, "text"):
                 words = split_words(piece["text"], lower=True)
-                field = model.field
-                chance, _ = crf.marginals(field.scores(crf.word_features(words)), words.first, field.transition)
+                evidence, chance = _evidence(model.field, crf.word_features(words), words.first)
                 yield pa.RecordBatch.from_arrays(
-                    [*piece.columns, pa.array(model.score(_evidence(chance, words))), _spans(words, chance >= 0.5)],
+                    [*piece.columns, pa.array(model.score(evidence)), _spans(words, chance >= 0.5)],
                     names=schema.names)
 
     return documents.mapInArrow(run, schema)
