@@ -8,7 +8,7 @@ from pyspark.sql import Column, functions as F
 TITLE_ARTICLES = ["The", "A", "An", "Les", "El", "La"]
 
 _YEAR_SUFFIX = r" \((\d{4})\)$"
-_ARTICLE_SUFFIX = r"^(.*): (" + "|".join(TITLE_ARTICLES) + r")$"
+_ARTICLE_SUFFIX = r"(?s)^(.*): (" + "|".join(TITLE_ARTICLES) + r")$"
 
 
 def _col(c: Column | str) -> Column:
@@ -39,10 +39,10 @@ def clean_title(title: Column | str) -> Column:
 
 
 def parse_int_text(text: Column | str) -> Column:
-    """Digits (optionally signed, surrounded by white space) as a bigint, else NULL."""
-    shape = r"^\s*([+-]?\d{1,18})\s*$"
+    """Digits (optionally signed, surrounded by white space) as a bigint; NULL for other text and numbers beyond 64 bits."""
+    shape = r"^\s*([+-]?\d+)\s*$"
     t = _col(text)
-    return F.when(t.rlike(shape), F.regexp_extract(t, shape, 1).cast("bigint"))
+    return F.when(t.rlike(shape), F.regexp_extract(t, shape, 1).try_cast("bigint"))
 
 
 def leading_part(text: Column | str, separator: str) -> Column:

@@ -1,41 +1,16 @@
-"""Joins with an explicit stance on broadcasting and pair generation."""
+"""Joins that pair rows of one table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# A side is broadcast only after counting it; beyond this many rows the join shuffles.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a count proves it small, else leave it to shuffle.
-
-    Use for dimension-like sides (dictionaries, per-key aggregates of bounded keys);
-    the count runs on the side itself, which is small exactly when broadcasting pays.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def lookup_id(df: DataFrame, ref: DataFrame, label_col: str, ref_label_col: str,
-              ref_id_col: str, out_col: str, default: int = 0) -> DataFrame:
-    """Replace a label by its dictionary id; NULL and unknown labels get ``default``."""
-    dictionary = broadcast_if_small(
-        ref.select(F.col(ref_label_col).alias("__label"), F.col(ref_id_col).alias("__id")))
-    joined = df.join(dictionary, F.col(label_col) == F.col("__label"), "left")
-    return (joined.withColumn(out_col, F.coalesce(F.col("__id"), F.lit(default)).cast("int"))
-            .drop("__label", "__id"))
-
 
 def pairs_within_group(df: DataFrame, group_col: str, id_col: str,
                        left_prefix: str = "a_", right_prefix: str = "b_") -> DataFrame:
     """Every unordered pair of rows sharing ``group_col``, once, smaller id on the left.
 
     This is an equi-join on the group plus ``a.id < b.id``; its output grows with the
-    square of the group size, so callers keep groups small (more groups on larger
-    inputs) rather than feeding it unbounded groups.
+    square of the group size, so callers choose groups to be small.
     """
     cols = [c for c in df.columns if c != group_col]
     left = df.select(group_col, *[F.col(c).alias(left_prefix + c) for c in cols])

@@ -45,7 +45,7 @@ def number_rows(df: DataFrame, order: list[Column | str], id_col: str, start: in
                             F.sum("__n").over(Window.partitionBy()).alias(_TOTAL))
     local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("bigint"), 33)
     numbered = (tagged.join(F.broadcast(offsets), _PART)
-                .withColumn(id_col, (F.col(_OFFSET) + local + F.lit(start)).cast("int")))
+                .withColumn(id_col, F.col(_OFFSET) + local + F.lit(start)))
     if total_col:
         numbered = numbered.withColumn(total_col, F.col(_TOTAL))
     return numbered.drop(_PART, _POS, _OFFSET, _TOTAL)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from brickyard.functions import leading_part, seeded_digest
 from brickyard.operators.ranking import pick_first
+from brickyard.operators.numbering import seeded_positions
 from brickyard.session import checkpoint_root
 from brickyard.sources.extracts import read_extract
 
@@ -149,15 +150,14 @@ def audit_lineups(lineups: DataFrame, eligibility: DataFrame, favourites: DataFr
             .select("lineup_id", "v.rule", "v.detail"))
 
 
-def seeded_lineups(eligibility: DataFrame, lineups: int = 7, size: int = 7, seed: int = 42) -> DataFrame:
-    """A seeded random deal of eligible artists into line-ups, before any rule is checked.
+def seeded_lineups(eligibility: DataFrame, size: int = 7, seed: int = 42) -> DataFrame:
+    """All eligible artists dealt into line-ups of ``size`` in seeded order, before any rule is checked.
 
-    The first ``lineups * size`` eligible artists in seeded order, dealt round-robin.
+    The last line-up may be short.
     """
     eligible = eligibility.filter("eligible").select("artist_name")
-    take = eligible.orderBy(seeded_digest(seed, "artist_name"), "artist_name").limit(lineups * size)
-    pos = F.row_number().over(Window.orderBy(seeded_digest(seed, "artist_name"), "artist_name")) - 1
-    return take.select("artist_name", (pos % lineups).cast("int").alias("lineup_id"))
+    placed = seeded_positions(eligible, seeded_digest(seed, "artist_name"), "artist_name")
+    return placed.select("artist_name", F.floor(F.col("position") / size).cast("int").alias("lineup_id"))
 
 
 def plan_lineups(eligibility: DataFrame, favourites: DataFrame, profiles: DataFrame,
@@ -257,7 +257,7 @@ def set_lists_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def audit_lineups_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Audit a seeded random deal of eligible artists into seven line-ups of seven."""
+    """Audit a seeded random deal of all eligible artists into line-ups of seven."""
     _, kept, eligibility = _inputs(spark, base_dir)
     favourites = fan_favourites(eligibility, kept)
     return audit_lineups(seeded_lineups(eligibility), eligibility, favourites, genre_profile(kept))

@@ -32,8 +32,6 @@ FLAGS = ["flight", "peak_human_condition", "mind_control"]
 HERO_COLUMNS = ["name", "alignment", *STATS, "total", "height", *FLAGS]
 
 SEED, TEAM_SIZE, GROUPS = 42, 5, 4
-# Largest group the jobs allow; the group count doubles until every group fits.
-MAX_GROUP_TEAMS = 1024
 
 
 def consolidate_heroes(heroes: DataFrame) -> DataFrame:
@@ -129,20 +127,6 @@ def team_scorecard(heroes: DataFrame, teams: DataFrame) -> DataFrame:
         "flight_count", "peak_human_count", "mind_control_count", "good_count")
 
 
-def group_count(teams: DataFrame, base: int = GROUPS, max_group: int = MAX_GROUP_TEAMS) -> int:
-    """``base`` doubled until groups hold at most ``max_group`` teams.
-
-    Group-stage pairs grow with the square of the group size; keeping groups bounded
-    keeps the pair count linear in the number of teams. Doubling keeps the count a
-    power of two times ``base``, as the knockout rounds need.
-    """
-    n = teams.select("team_id").distinct().count()
-    groups = base
-    while n > groups * max_group:
-        groups *= 2
-    return groups
-
-
 def draw_groups(teams: DataFrame, seed: int = SEED, groups: int = GROUPS) -> DataFrame:
     """Teams dealt into ``groups`` groups in a seeded order; sizes differ by at most one."""
     ids = teams.select("team_id").distinct()
@@ -207,6 +191,7 @@ def seeded_playoff(winners: DataFrame, strength: DataFrame, groups: int = GROUPS
                   F.col("wins").desc(), F.col("mind_control_count").desc(), F.col("team_id"))))
               .withColumn("entrants", F.count(F.lit(1)).over(Window.partitionBy(F.lit(1))))
               .filter(F.col("entrants") == groups).drop("entrants"))
+    checkpoint_root(winners.sparkSession)                  # survivors are kept, so plans do not double
     keep = ["team_id", "seed", *[c for c in strength.columns if c != "team_id"]]
     current = seeded.select(*keep)
     rounds = []
@@ -218,7 +203,7 @@ def seeded_playoff(winners: DataFrame, strength: DataFrame, groups: int = GROUPS
         rounds.append(played.select(F.lit(r).alias("round"), F.col("a_team_id").alias("team_a"),
                                     F.col("b_team_id").alias("team_b"), "winner"))
         current = (played.select(F.col("winner").alias("team_id"), F.col("a_seed").alias("seed"))
-                   .join(strength, "team_id").select(*keep))
+                   .join(strength, "team_id").select(*keep).checkpoint())
     out = rounds[0]
     for extra in rounds[1:]:
         out = out.unionByName(extra)
@@ -226,14 +211,10 @@ def seeded_playoff(winners: DataFrame, strength: DataFrame, groups: int = GROUPS
 
 
 def hero_tournament(heroes_raw: DataFrame, seed: int = SEED, size: int = TEAM_SIZE,
-                    groups: int | None = None) -> DataFrame:
-    """The champion's ``team_id`` and ``team_name``; empty with fewer than ``groups`` teams.
-
-    ``groups`` defaults to :func:`group_count` of the drawn teams.
-    """
+                    groups: int = GROUPS) -> DataFrame:
+    """The champion's ``team_id`` and ``team_name``; empty with fewer than ``groups`` teams."""
     heroes = consolidate_heroes(heroes_raw)
     teams = draw_teams(heroes, seed, size)
-    groups = groups or group_count(teams)
     strength = settled_strength(heroes, teams)
     drawn = draw_groups(teams, seed, groups)
     standings = group_standings(group_matches(strength, drawn), drawn)
@@ -277,32 +258,31 @@ def team_scorecard_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def draw_groups_job(spark: SparkSession, base_dir: str) -> DataFrame:
     teams = _stage(spark, base_dir)[1]
-    return draw_groups(teams, groups=group_count(teams))
+    return draw_groups(teams)
 
 
 def group_matches_job(spark: SparkSession, base_dir: str) -> DataFrame:
     heroes, teams = _stage(spark, base_dir)
-    return group_matches(team_strength(heroes, teams), draw_groups(teams, groups=group_count(teams)))
+    return group_matches(team_strength(heroes, teams), draw_groups(teams))
 
 
 def group_standings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     heroes, teams = _stage(spark, base_dir)
-    drawn = draw_groups(teams, groups=group_count(teams))
+    drawn = draw_groups(teams)
     return group_standings(group_matches(team_strength(heroes, teams), drawn), drawn)
 
 
 def group_winners_job(spark: SparkSession, base_dir: str) -> DataFrame:
     heroes, teams = _stage(spark, base_dir)
-    strength, drawn = settled_strength(heroes, teams), draw_groups(teams, groups=group_count(teams))
+    strength, drawn = settled_strength(heroes, teams), draw_groups(teams)
     return group_winners(group_standings(group_matches(strength, drawn), drawn), strength)
 
 
 def seeded_playoff_job(spark: SparkSession, base_dir: str) -> DataFrame:
     heroes, teams = _stage(spark, base_dir)
-    groups = group_count(teams)
-    strength, drawn = settled_strength(heroes, teams), draw_groups(teams, groups=groups)
+    strength, drawn = settled_strength(heroes, teams), draw_groups(teams)
     winners = group_winners(group_standings(group_matches(strength, drawn), drawn), strength)
-    return seeded_playoff(winners, strength, groups)
+    return seeded_playoff(winners, strength)
 
 
 def hero_tournament_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -71,10 +71,10 @@ def build_dictionary(values: DataFrame, d: Dictionary, existing: DataFrame | Non
     """``(id, label)`` rows; with ``existing``, its ids are kept and new labels numbered after them."""
     labels = dictionary_labels(values, d)
     if existing is None:
-        return number_rows(labels, [d.label], "id").select("id", d.label)
+        return number_rows(labels, [d.label], "id").select(F.col("id").cast("int").alias("id"), d.label)
     top = existing.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     new = labels.join(existing.select(d.label), d.label, "left_anti")
-    numbered = number_rows(new, [d.label], "id", start=top + 1).select("id", d.label)
+    numbered = number_rows(new, [d.label], "id", start=top + 1).select(F.col("id").cast("int").alias("id"), d.label)
     return existing.select("id", d.label).unionByName(numbered)
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from brickyard.functions import (
     clean_title, parse_int_text, parse_mdy_date, parse_mdy_timestamp, title_year)
-from brickyard.operators.joins import broadcast_if_small
 from brickyard.operators.numbering import number_rows
 from brickyard.session import checkpoint_root
 from brickyard.sources.catalog import create_database, publish_table, table_row_counts
@@ -50,13 +49,17 @@ def genre_dictionary(movies: DataFrame) -> DataFrame:
              .select(F.when(F.col("piece") != NO_GENRES, F.col("piece")).alias("name"))
              .distinct())
     return (number_rows(names, [F.col("name").isNull(), F.col("name")], "id")
-            .select("id", "name"))
+            .select(F.col("id").cast("int").alias("id"), "name"))
+
+
+def movie_titles(movies: DataFrame) -> DataFrame:
+    """Clean title and release year per movie, for questions that need no genres."""
+    return movies.select("movie_id", clean_title(F.col("title")).alias("title"), title_year(F.col("title")).alias("year"))
 
 
 def curate_movies(movies: DataFrame, genres: DataFrame) -> DataFrame:
     """Clean title and release year, and genre names replaced by dictionary ids."""
-    dictionary = broadcast_if_small(
-        genres.filter(F.col("name").isNotNull()).select(F.col("name").alias("piece"), "id"))
+    dictionary = genres.filter(F.col("name").isNotNull()).select(F.col("name").alias("piece"), "id")
     pieces = movies.select("movie_id", "title",
                            F.posexplode_outer(F.split(F.col("genres"), r"\|")).alias("pos", "piece"))
     with_ids = pieces.join(dictionary, "piece", "left")
@@ -165,7 +168,7 @@ WAREHOUSE_TABLES = ["users", "ratings", "genres", "movies", "tags", "tags_raw"]
 
 
 def load_movie_warehouse(spark: SparkSession, base_dir: str, database: str = "movie_warehouse",
-                         root: str | None = None, user_spread: int = 4) -> DataFrame:
+                         root: str | None = None) -> DataFrame:
     """Read the four extracts, curate them and replace the six warehouse tables.
 
     ``users`` is partitioned by country and registration year. Each table is written
@@ -179,7 +182,7 @@ def load_movie_warehouse(spark: SparkSession, base_dir: str, database: str = "mo
     ratings = read_extract(spark, base_dir, "ratings")
     tags = read_extract(spark, base_dir, "movie_tags")
     publish_table(spark, curate_viewers(viewers), f"{database}.users", root,
-                  partition_by=["country", "registration_year"], spread=user_spread)
+                  partition_by=["country", "registration_year"])
     publish_table(spark, curate_ratings(ratings), f"{database}.ratings", root)
     publish_table(spark, genre_dictionary(movies), f"{database}.genres", root)
     genres = spark.table(f"{database}.genres")
@@ -191,9 +194,8 @@ def load_movie_warehouse(spark: SparkSession, base_dir: str, database: str = "mo
 
 # ---------------------------------------------------------------- jobs over extracts
 
-def _curated_movies(spark: SparkSession, base_dir: str) -> DataFrame:
-    movies = read_extract(spark, base_dir, "movies")
-    return curate_movies(movies, genre_dictionary(movies))
+def _titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return movie_titles(read_extract(spark, base_dir, "movies"))
 
 
 def curate_viewers_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,7 +211,8 @@ def genre_dictionary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def curate_movies_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _curated_movies(spark, base_dir)
+    movies = read_extract(spark, base_dir, "movies")
+    return curate_movies(movies, genre_dictionary(movies))
 
 
 def curate_tags_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,7 +224,7 @@ def avg_rating_by_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def acclaimed_titles_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return acclaimed_titles(curate_ratings_job(spark, base_dir), _curated_movies(spark, base_dir))
+    return acclaimed_titles(curate_ratings_job(spark, base_dir), _titles(spark, base_dir))
 
 
 def count_inactive_viewers_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,15 +235,15 @@ def count_inactive_viewers_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_tags_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeated_tags(read_extract(spark, base_dir, "movie_tags"),
                          read_extract(spark, base_dir, "viewers"),
-                         _curated_movies(spark, base_dir))
+                         _titles(spark, base_dir))
 
 
 def largest_tag_sets_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return largest_tag_sets(curate_tags_job(spark, base_dir), _curated_movies(spark, base_dir))
+    return largest_tag_sets(curate_tags_job(spark, base_dir), _titles(spark, base_dir))
 
 
 def top_movies_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_movies(curate_ratings_job(spark, base_dir), _curated_movies(spark, base_dir))
+    return top_movies(curate_ratings_job(spark, base_dir), _titles(spark, base_dir))
 
 
 def movie_warehouse_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -261,8 +264,8 @@ def _sql_mdy_timestamp(col: str, seconds: bool = True) -> str:
 
 
 def _sql_int_text(col: str) -> str:
-    return (f"CASE WHEN regexp_full_match({col}, '\\s*[+-]?\\d{{1,18}}\\s*') THEN "
-            f"CAST(regexp_extract({col}, '^\\s*([+-]?\\d{{1,18}})\\s*$', 1) AS BIGINT) END")
+    return (f"CASE WHEN regexp_full_match({col}, '\\s*[+-]?\\d+\\s*') THEN "
+            f"TRY_CAST(regexp_extract({col}, '^\\s*([+-]?\\d+)\\s*$', 1) AS BIGINT) END")
 
 
 _SQL_TRIMMED = "regexp_replace(title, '\\s+$', '')"

@@ -29,32 +29,34 @@ def table_exists(spark: SparkSession, table: str) -> bool:
 
 
 def publish_table(spark: SparkSession, df: DataFrame, table: str, root: str,
-                  partition_by: list[str] | None = None, spread: int = 1) -> str:
+                  partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the new content of ``table`` and switch the table to it.
 
     ``table`` is ``db.name``; the data goes to ``<root>/<name>/<version>``. Columns keep
-    the DataFrame's names and types. Returns the version folder.
+    the DataFrame's names and types. ``partition_by`` lays the files out by copies of those
+    columns, named ``by_<column>``; the columns themselves stay in the files, as folder
+    names cannot hold an empty text. Returns the version folder.
     """
     name = table.split(".")[-1]
     location = f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
-    writer_df = df
-    if partition_by:
-        keys = [F.col(c) for c in partition_by]
-        if spread > 1:
-            keys.append(F.pmod(F.xxhash64(*df.columns), F.lit(spread)))
-        writer_df = df.repartition(*keys)
-        writer_df.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
-    else:
-        writer_df.write.mode("errorifexists").parquet(location)
-    if table_exists(spark, table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-    else:
-        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        spark.sql(f"CREATE TABLE {table} ({_ddl_columns(df)}) USING parquet{parts} "
-                  f"LOCATION '{location}'")
-    if partition_by:
-        spark.catalog.recoverPartitions(table)
-    spark.catalog.refreshTable(table)
+    if not partition_by:
+        df.write.mode("errorifexists").parquet(location)
+        if table_exists(spark, table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        else:
+            spark.sql(f"CREATE TABLE {table} ({_ddl_columns(df)}) USING parquet LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+        return location
+    keys = [f"by_{c}" for c in partition_by]
+    laid_out = df.withColumns({k: F.col(c) for k, c in zip(keys, partition_by)})
+    # Rebalancing splits a large partition over several tasks by its size.
+    laid_out.hint("rebalance", *keys).write.mode("errorifexists").partitionBy(*keys).parquet(location)
+    # A new entry, as the old one lists partitions that the new version may lack. The data
+    # of the old version stays: the table does not own its folder.
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} ({_ddl_columns(laid_out)}) USING parquet "
+              f"PARTITIONED BY ({', '.join(keys)}) LOCATION '{location}'")
+    spark.catalog.recoverPartitions(table)
     return location
 
 

@@ -22,18 +22,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from brickyard.plans.creatures import ATTRIBUTES, DEDUP_COLUMNS, EMITTED, UID, creature_type_report
+from brickyard.plans.creatures import creature_type_report, dedup_creatures, earliest_per_uid
 from brickyard.session import checkpoint_root
 from brickyard.sources.catalog import create_database, publish_table
 from brickyard.sources.extracts import extract_schema
 
-BUCKET = "uid_bucket"
-DEFAULT_BUCKETS = 64
-
 
 def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                      max_files_per_trigger: int | None = None,
@@ -77,73 +73,45 @@ def read_staging(spark: SparkSession, staging_path: str) -> DataFrame:
     return spark.read.schema(extract_schema("creature_feed")).parquet(staging_path)
 
 
-def _earliest_updates(stream: DataFrame) -> DataFrame:
-    best = F.min(F.struct(F.col(EMITTED), *[F.col(c) for c in ATTRIBUTES])).alias("__best")
-    return stream.groupBy(UID).agg(best)
-
-
-def _stored_schema() -> StructType:
-    return StructType(extract_schema("creature_feed").fields + [StructField(BUCKET, IntegerType())])
-
-
-def create_dedup_table(spark: SparkSession, dedup_path: str) -> None:
-    """Create the empty, bucket-partitioned de-duplicated table unless it exists."""
-    (spark.createDataFrame([], _stored_schema()).write.mode("ignore")
-     .partitionBy(BUCKET).parquet(dedup_path))
+def append_earliest(batch: DataFrame, dedup_path: str) -> None:
+    """Append each uid's earliest row of a batch.
 
-
-def merge_into_dedup(updates: DataFrame, dedup_path: str, buckets: int) -> bool:
-    """Replace the rows of the updated uids, rewriting only the buckets they fall in.
-
-    Returns whether anything was written. The new bucket contents are checkpointed to
-    the shared folder before the overwrite, so the write never reads what it replaces.
+    The table only grows, and readers reduce it by uid. A batch that is written again
+    after a failure repeats rows that the reduction drops, so none is lost or doubled.
     """
-    spark = updates.sparkSession
-    rows = (updates.select(UID, "__best.*")
-            .withColumn(BUCKET, F.pmod(F.xxhash64(UID), F.lit(buckets)).cast("int"))
-            .persist())
-    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-    if not touched:
-        rows.unpersist()
-        return False
-    existing = (spark.read.schema(_stored_schema()).parquet(dedup_path)
-                .filter(F.col(BUCKET).isin(touched)))
-    kept = existing.join(rows.select(UID), UID, "left_anti")
-    fresh = kept.unionByName(rows.select(*existing.columns))
-    checkpoint_root(spark)
-    fresh = fresh.checkpoint(eager=True)
-    (fresh.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(dedup_path))
-    rows.unpersist()
-    return True
+    earliest_per_uid(batch).write.mode("append").parquet(dedup_path)
 
 
 def read_dedup(spark: SparkSession, dedup_path: str) -> DataFrame:
-    """The de-duplicated creature table, uid and bucket dropped."""
-    return spark.read.schema(_stored_schema()).parquet(dedup_path).select(*DEDUP_COLUMNS)
+    """The de-duplicated creature table: the earliest row per uid, uid dropped."""
+    return dedup_creatures(spark.read.schema(extract_schema("creature_feed")).parquet(dedup_path))
+
+
+def compact_dedup(spark: SparkSession, dedup_path: str, new_path: str) -> None:
+    """Write one row per uid to ``new_path``, from where the next run can go on."""
+    earliest_per_uid(spark.read.schema(extract_schema("creature_feed")).parquet(dedup_path)).write.parquet(new_path)
 
 
 def dedup_stream(spark: SparkSession, staging_path: str, dedup_path: str, checkpoint: str,
                  report_table: str | None = None, report_root: str | None = None,
-                 buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None,
+                 max_files_per_trigger: int | None = None,
                  wait: bool = True) -> StreamingQuery:
     """Keep the de-duplicated table (and optionally the report table) current.
 
-    Processes everything staged so far and stops; the checkpoint keeps per-uid state
-    and the staging files already read, so the next run continues from there.
+    Processes everything staged so far and stops; the checkpoint keeps the staging files
+    already read, so the next run continues from there. No state is held per uid.
     """
     reader = spark.readStream.schema(extract_schema("creature_feed"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    updates = _earliest_updates(reader.parquet(staging_path))
-    create_dedup_table(spark, dedup_path)
+    staged = reader.parquet(staging_path)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = merge_into_dedup(batch, dedup_path, buckets)
-        if report_table and (changed or not spark.catalog.tableExists(report_table)):
+        append_earliest(batch, dedup_path)
+        if report_table:
             refresh_report(spark, dedup_path, report_table, report_root)
 
-    query = (updates.writeStream.outputMode("update").foreachBatch(each_batch)
+    query = (staged.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     if wait:
         query.awaitTermination()

@@ -4,9 +4,7 @@ Each micro-batch is decoded per topic and appended to hubs first, then to links
 satellites (marked 'buffer'). Every append is idempotent: a row goes in only when its
 key (hubs) or its ``(key, valid_from)`` (links, satellites) is not in the table yet,
 so a micro-batch replayed after a failure adds nothing it already added. The lookup of
-present keys scans the target table once and probes it against the batch's keys,
-which are broadcast when the batch is within ``broadcast_rows`` rows (rate-limit the
-source to keep it there) and shuffled otherwise.
+present keys scans the key columns of the target table once per micro-batch.
 """
 
 from __future__ import annotations
@@ -18,8 +16,6 @@ from brickyard.plans import vault as v
 from brickyard.sources.catalog import append_table, ensure_table, table_row_counts
 from brickyard.streaming.messages import decode_topic
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 TABLE_KEYS = {
     **{name: [hub.sk] for name, hub in v.HUBS.items()},
     **{name: ["link_id", v.VALID_FROM] for name in v.LINK_TABLES},
@@ -52,13 +48,12 @@ def batch_tables(spark: SparkSession, messages: DataFrame, database: str) -> dic
     }
 
 
-def append_new(rows: DataFrame, table: str, keys: list[str], broadcast_rows: int) -> None:
+def append_new(rows: DataFrame, table: str, keys: list[str]) -> None:
     """Append the rows whose keys the table does not hold yet."""
     spark = rows.sparkSession
     rows = rows.persist()
     batch_keys = rows.select(*keys).distinct()
-    probe = F.broadcast(batch_keys) if batch_keys.count() <= broadcast_rows else batch_keys
-    present = spark.table(table).select(*keys).join(probe, keys, "left_semi")
+    present = spark.table(table).select(*keys).join(batch_keys, keys, "left_semi")
     append_table(rows.join(present, keys, "left_anti"), table)
     rows.unpersist()
 
@@ -68,7 +63,7 @@ def _ddl(df: DataFrame) -> str:
 
 
 def stream_load_vault(spark: SparkSession, messages: DataFrame, database: str, checkpoint: str,
-                      root: str | None = None, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                      root: str | None = None,
                       wait: bool = True) -> StreamingQuery:
     """Load every message available now into the vault's hubs, links and satellites.
 
@@ -83,7 +78,7 @@ def stream_load_vault(spark: SparkSession, messages: DataFrame, database: str, c
         for name, rows in batch_tables(spark, batch, database).items():
             table = f"{database}.{name}"
             ensure_table(spark, table, _ddl(rows), root)
-            append_new(rows, table, TABLE_KEYS[name], broadcast_rows)
+            append_new(rows, table, TABLE_KEYS[name])
         batch.unpersist()
 
     query = (messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
