@@ -28,8 +28,8 @@ from brickyard.llm.words import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-_CACHED_PIECES = 250_000    # twice: what was used since the last turnover, and before it
-_CACHED_LENGTH = 48
+_CACHED_PIECES = 400_000    # twice: what was used since the last turnover, and before it
+_CACHED_LENGTH = 24
 
 
 class Encoder(dict):

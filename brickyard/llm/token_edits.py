@@ -19,7 +19,7 @@ from brickyard.llm.bpe import Encoder, encoder
 from brickyard.llm.words import slices
 
 EDIT = "struct<at:int,removed:int,inserted:string>"
-CHUNK = 64                 # pre-tokens per leaf when a tree is built
+CHUNK = 32                 # pre-tokens per leaf when a tree is built
 CONTEXT = 2                # characters after a pre-token that its end can depend on
 
 
@@ -31,15 +31,15 @@ class TokenTree:
         self._build(coder.split(text))
 
     def _count(self, pieces: list[str]) -> int:
-        self.encoded += sum(map(len, pieces))
-        return sum(len(self.coder[p]) for p in pieces) // 4
+        """Tokens of some pre-tokens; an id takes four bytes."""
+        return len(b"".join(map(self.coder.__getitem__, pieces))) // 4
 
     def _build(self, pieces: list[str]) -> None:
         self.chunks = [pieces[k:k + CHUNK] for k in range(0, len(pieces), CHUNK)] or [[]]
         self.size = 1 << (len(self.chunks) - 1).bit_length()
         self.chars, self.tokens = [0] * (2 * self.size), [0] * (2 * self.size)
         for k, chunk in enumerate(self.chunks, self.size):
-            self.chars[k], self.tokens[k] = sum(map(len, chunk)), self._count(chunk)
+            self.chars[k], self.tokens[k] = len("".join(chunk)), self._count(chunk)
         for k in range(self.size - 1, 0, -1):
             self._sum(k)
 
@@ -88,9 +88,8 @@ class TokenTree:
             if used is not None:
                 break
             more = 2 * (last - first + 1)                       # no common boundary yet: look further
-        changed = self._count(fresh[:used])
-        before = sum(len(self.coder[p]) for p in pieces[:skip]) // 4
-        tail = sum(len(self.coder[p]) for p in old[kept:]) // 4
+        self.encoded += len("".join(fresh[:used]))
+        tokens = self._count([*pieces[:skip], *fresh[:used], *old[kept:]])
         self.chunks[first] = [*pieces[:skip], *fresh[:used], *old[kept:]]
         for k in range(first + 1, last + 1):
             self.chunks[k] = []
@@ -100,7 +99,7 @@ class TokenTree:
         for k in range(first, last + 1):
             leaf = k + self.size
             self.chars[leaf] = sum(map(len, self.chunks[k]))
-            self.tokens[leaf] = before + changed + tail if k == first else 0
+            self.tokens[leaf] = tokens if k == first else 0
             while leaf > 1:
                 leaf //= 2
                 self._sum(leaf)

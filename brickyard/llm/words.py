@@ -22,7 +22,7 @@ _LOWER[0x41:0x5B] += 0x20
 _TAIL = np.array([(1 << 8 * k) - 1 for k in range(8)] + [2**64 - 1], dtype=np.uint64)
 _LONG_WORD = 128
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
