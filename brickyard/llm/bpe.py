@@ -28,15 +28,16 @@ from brickyard.llm.words import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-_CACHED_PIECES = 400_000    # twice: what was used since the last turnover, and before it
+CACHED_PIECES = 400_000     # held twice: what was used since the last turnover, and before it
 _CACHED_LENGTH = 24
 
 
 class Encoder(dict):
     """Maps a pre-token to its ids as packed 32-bit integers; remembers short pre-tokens."""
 
-    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
+    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN, cached: int = CACHED_PIECES):
         super().__init__()
+        self._cached = cached
         self._older: dict[str, bytes] = {}
         pairs = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
@@ -50,7 +51,7 @@ class Encoder(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = self._older.get(piece) or array("i", self.merge(piece.encode())).tobytes()
         if len(piece) <= _CACHED_LENGTH:
-            if len(self) >= _CACHED_PIECES:
+            if len(self) >= self._cached:
                 self._older = dict(self)
                 self.clear()
             self[piece] = ids
@@ -124,9 +125,9 @@ class Encoder(dict):
 
 
 @lru_cache(maxsize=2)
-def encoder(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Encoder:
+def encoder(rank_file: bytes, pattern: str = SPLIT_PATTERN, cached: int = CACHED_PIECES) -> Encoder:
     """One encoder per worker process and vocabulary."""
-    return Encoder(rank_file, pattern)
+    return Encoder(rank_file, pattern, cached)
 
 
 def read_ranks(folder: str | None = None, name: str = MULTILINGUAL_RANKS) -> bytes:
@@ -138,17 +139,20 @@ def read_ranks(folder: str | None = None, name: str = MULTILINGUAL_RANKS) -> byt
         return file.read()
 
 
-def encode_texts(documents: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(documents: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN,
+                 cached: int = CACHED_PIECES) -> DataFrame:
     """Add ``token_ids``, the ids of the whole ``text``, without special tokens.
 
     Null and empty texts have no ids. An input column ``token_ids`` is replaced; all
-    others stay. Rows are handled one by one, so repeated rows are encoded alike.
+    others stay. Rows are handled one by one, so repeated rows are encoded alike. Each
+    worker remembers up to twice ``cached`` pre-tokens, about 220 bytes each; fewer take
+    less memory and more time.
     """
     documents = documents.drop("token_ids")
     ranks = documents.sparkSession.sparkContext.broadcast(rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(ranks.value, pattern)
+        coder = encoder(ranks.value, pattern, cached)
         for batch in batches:
             for piece in slices(batch, "text"):
                 ids = [coder.encode(text or "") for text in piece["text"].to_pylist()]
