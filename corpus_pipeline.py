@@ -35,8 +35,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text to token ids."""
-    encoded = bpe.encode_texts(docs.select("doc_id", "source", "text"), bpe.read_ranks())
+    """Encode every text to token ids, with a small cache, as the workers also served other stages."""
+    encoded = bpe.encode_texts(docs.select("doc_id", "source", "text"), bpe.read_ranks(), cached=80_000)
     return encoded.select("doc_id", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
 
 
