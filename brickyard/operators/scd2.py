@@ -156,6 +156,26 @@ def member_sets(rows: DataFrame, keys: list[str], members: list[str], day_col: s
 def build_set_history(rows: DataFrame, keys: list[str], members: list[str], day_col: str) -> DataFrame:
     """Versions where a version is the whole set of member rows; one output row per member."""
     sets = member_sets(rows.filter(F.col(day_col).isNotNull()), keys, members, day_col)
-    versions = compress_intervals(day_pieces(sets, day_col), keys, [SET_COL])
+    return _one_row_per_member(compress_intervals(day_pieces(sets, day_col), keys, [SET_COL]), keys, members)
+
+
+def _one_row_per_member(versions: DataFrame, keys: list[str], members: list[str]) -> DataFrame:
     return (versions.select(*keys, F.explode(SET_COL).alias("__m"), START, END, FIRST, LAST)
             .select(*keys, *[F.col(f"__m.{m}").alias(m) for m in members], START, END, FIRST, LAST))
+
+
+def merge_set_snapshots(history: DataFrame, rows: DataFrame, keys: list[str], members: list[str],
+                        day_col: str) -> DataFrame:
+    """Merge dated member rows into a history whose versions are whole sets.
+
+    A set that equals the current one and follows it without a missing day extends it;
+    any other set opens a version that holds all of its members. Closed versions are
+    neither grouped nor compared. Days on or before a key's current end change nothing.
+    """
+    columns = [*keys, *members, START, END, FIRST, LAST]
+    current = history.filter(F.col(LAST) == 1).groupBy(*keys, START, END, FIRST, LAST).agg(
+        F.sort_array(F.collect_set(F.struct(*members))).alias(SET_COL))
+    days = member_sets(rows.filter(F.col(day_col).isNotNull()), keys, members, day_col)
+    merged = merge_snapshots(current, days, keys, [SET_COL], day_col, validated=True)
+    return (history.filter(F.col(LAST) == 0).select(*columns)
+            .unionByName(_one_row_per_member(merged, keys, members).select(*columns)))

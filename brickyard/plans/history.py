@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from brickyard.functions import parse_compact_date, parse_day_month_year, parse_mdy_date
 from brickyard.operators import scd2
 from brickyard.operators.cleaning import add_fingerprint
 from brickyard.session import checkpoint_root, scratch_path
-from brickyard.sources.catalog import create_database, publish_table, table_exists
+from brickyard.sources.catalog import add_partition, create_database, create_partitioned_table, table_exists
 from brickyard.sources.extracts import read_extract
 
 STAFF_KEYS = ["employee_id"]
@@ -66,33 +67,65 @@ def staff_history_as_of(history: DataFrame, day: dt.date) -> DataFrame:
             .select(on.alias("as_of_date"), *STAFF_COLUMNS))
 
 
-def loan_schedule_history(raw: DataFrame) -> DataFrame:
-    """Set-valued history: a credit's version is its whole schedule on a day."""
-    rows = raw.select(*LOAN_KEYS, parse_mdy_date(F.col("due_date")).alias("due_date"),
+def staff_change_log(history: DataFrame) -> DataFrame:
+    """One row per attribute that differs between an employee's neighbouring versions.
+
+    Values are text; NULL equals only NULL. The first version of an employee and a
+    version that resumes equal values after missing days give no row.
+    """
+    versions = Window.partitionBy(*STAFF_KEYS).orderBy(scd2.START)
+    values = F.struct(*[F.col(c).cast("string").alias(c) for c in STAFF_TRACKED])
+    pairs = history.select(*STAFF_KEYS, F.col(scd2.START).alias("changed_on"), values.alias("new"),
+                           F.lag(values).over(versions).alias("old")).filter(F.col("old").isNotNull())
+    changes = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("old_value"),
+                                 F.col(f"new.{c}").alias("new_value")) for c in STAFF_TRACKED])
+    return (pairs.select(*STAFF_KEYS, "changed_on", F.explode(changes).alias("change"))
+            .select(*STAFF_KEYS, "changed_on", "change.*")
+            .filter(~F.col("old_value").eqNullSafe(F.col("new_value"))))
+
+
+def parse_loans(raw: DataFrame) -> DataFrame:
+    """Typed schedule rows with their snapshot day."""
+    return raw.select(*LOAN_KEYS, parse_mdy_date(F.col("due_date")).alias("due_date"),
                       "monthly_payment", "remaining_amount",
                       parse_mdy_date(F.col("effective_end_date")).alias(DAY))
-    return scd2.build_set_history(rows, LOAN_KEYS, LOAN_MEMBERS, DAY)
 
 
-def load_staff_day(spark: SparkSession, snapshots: DataFrame, table: str, root: str) -> bool:
-    """Merge one day's snapshot into the stored history and switch the table to the result.
+def loan_schedule_history(loans: DataFrame) -> DataFrame:
+    """Set-valued history: a credit's version is its whole schedule on a day."""
+    return scd2.build_set_history(loans, LOAN_KEYS, LOAN_MEMBERS, DAY)
+
+
+def loan_schedule_merge(history: DataFrame, loans: DataFrame) -> DataFrame:
+    """Merge later schedules into an existing set-valued history."""
+    return scd2.merge_set_snapshots(history, loans, LOAN_KEYS, LOAN_MEMBERS, DAY)
+
+
+CURRENT_PART = "current"
+
+
+def load_staff_day(spark: SparkSession, snapshots: DataFrame, day: dt.date, table: str, root: str) -> bool:
+    """Merge one day's snapshot into the stored history.
 
-    The batch is validated first (one distinct row per employee), so a bad batch fails
-    the run and leaves the table as it was. A day already loaded changes nothing and
-    writes nothing. Returns whether a new version was written.
+    The table keeps current versions in one partition and the versions that each day
+    closed in a partition of that day. A run reads and writes current versions only, so
+    it costs in proportion to the staff, however long the history is. The batch is
+    validated first (one distinct row per employee), so a bad batch fails the run and
+    leaves the table as it was. A day already loaded writes nothing. A run that broke off
+    is repaired by running its day again. Returns whether anything was written.
     """
-    batch = snapshots.filter(F.col(DAY).isNotNull()).select(*STAFF_KEYS, *STAFF_TRACKED, DAY)
-    if not table_exists(spark, table):
-        valid, _ = scd2.validate_batch(batch, STAFF_KEYS, DAY)
-        publish_table(spark, staff_history_build(valid), table, root)
-        return True
-    history = spark.table(table)
-    ends = history.filter(F.col(scd2.LAST) == 1).select(*STAFF_KEYS, F.col(scd2.END).alias("__current_end"))
+    batch = snapshots.filter(F.col(DAY) == F.lit(day)).select(*STAFF_KEYS, *STAFF_TRACKED, DAY)
+    current = spark.table(table).filter(F.col("part") == CURRENT_PART).select(*STAFF_COLUMNS)
+    ends = current.select(*STAFF_KEYS, F.col(scd2.END).alias("__current_end"))
     valid, fresh = scd2.validate_batch(batch, STAFF_KEYS, DAY, ends)
     if not fresh:
         return False
-    merged = scd2.merge_snapshots(history, valid, STAFF_KEYS, STAFF_TRACKED, DAY, validated=True)
-    publish_table(spark, merged.select(*STAFF_COLUMNS), table, root)
+    merged = scd2.merge_snapshots(current, valid, STAFF_KEYS, STAFF_TRACKED, DAY, validated=True)
+    location = f"{root.rstrip('/')}/history/{uuid.uuid4().hex}"
+    (merged.select(*STAFF_COLUMNS, F.col(scd2.LAST).alias("open"))
+     .write.partitionBy("open").parquet(location))
+    add_partition(spark, table, "part", day.isoformat(), f"{location}/open=0")
+    add_partition(spark, table, "part", CURRENT_PART, f"{location}/open=1")
     return True
 
 
@@ -104,7 +137,7 @@ def stage_days(staff: DataFrame, path: str) -> DataFrame:
     """
     spark = staff.sparkSession
     dated = staff.filter(F.col(DAY).isNotNull())
-    dated.repartition(DAY).write.mode("errorifexists").partitionBy(DAY).parquet(path)
+    dated.hint("rebalance", DAY).write.mode("errorifexists").partitionBy(DAY).parquet(path)
     return spark.read.schema(dated.schema).parquet(path)
 
 
@@ -114,11 +147,13 @@ def staff_history_daily_load(spark: SparkSession, staff: DataFrame, table: str =
     database = table.split(".")[0]
     root = root or f"{checkpoint_root(spark)}/brickyard/tables/{database}"
     create_database(spark, database)
+    if not table_exists(spark, table):
+        empty = staff_history_build(staff.limit(0))
+        create_partitioned_table(spark, table, empty.schema, "part", root)
     staged = stage_days(staff, scratch_path(spark, "staff_days"))
-    days = [r[0] for r in staged.select(DAY).distinct().orderBy(DAY).collect()]
-    for day in days:
-        load_staff_day(spark, staged.filter(F.col(DAY) == F.lit(day)), table, root)
-    return spark.table(table)
+    for row in staged.select(DAY).distinct().orderBy(DAY).collect():
+        load_staff_day(spark, staged, row[0], table, root)
+    return spark.table(table).select(*STAFF_COLUMNS)
 
 
 # ---------------------------------------------------------------- jobs over extracts
@@ -160,7 +195,20 @@ def staff_history_as_of_job(spark: SparkSession, base_dir: str, day: dt.date = D
 
 
 def loan_schedule_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return loan_schedule_history(read_extract(spark, base_dir, "loan_schedules"))
+    return loan_schedule_history(parse_loans(read_extract(spark, base_dir, "loan_schedules")))
+
+
+def loan_schedule_merge_day_job(spark: SparkSession, base_dir: str, day: dt.date | None = None) -> DataFrame:
+    """Merge the schedules of ``day`` (default: the latest) into the history of all days before it."""
+    loans = parse_loans(read_extract(spark, base_dir, "loan_schedules"))
+    if day is None:
+        day = loans.agg(F.max(DAY)).first()[0]
+    history = loan_schedule_history(loans.filter(F.col(DAY) < F.lit(day)))
+    return loan_schedule_merge(history, loans.filter(F.col(DAY) == F.lit(day)))
+
+
+def staff_change_log_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return staff_change_log(staff_history_build_job(spark, base_dir))
 
 
 def row_fingerprint_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -230,6 +278,16 @@ SELECT credit_id, m.due_date, m.monthly_payment, m.remaining_amount, effective_s
        effective_end_date, is_first, is_last
 FROM (SELECT *, unnest(members) AS m FROM flagged)"""
 
+LOAN_SCHEDULE_MERGE_DAY_SQL = LOAN_SCHEDULE_HISTORY_SQL
+
+STAFF_CHANGE_LOG_SQL = f"WITH {STAFF_HISTORY_CTE}" + " UNION ALL ".join(
+    f"""
+SELECT * FROM (SELECT employee_id, effective_start_date AS changed_on, '{c}' AS column_name,
+  CAST(lag({c}) OVER w AS VARCHAR) AS old_value, CAST({c} AS VARCHAR) AS new_value
+  FROM flagged WINDOW w AS (PARTITION BY employee_id ORDER BY effective_start_date)
+  QUALIFY lag(employee_id) OVER w IS NOT NULL AND {c} IS DISTINCT FROM lag({c}) OVER w)"""
+    for c in STAFF_TRACKED)
+
 ROW_FINGERPRINT_SQL = """
 SELECT employee_id, effective_date, concat_ws('||', """ + ", ".join(
     f"coalesce(CAST({c} AS VARCHAR), 'used_to_be_null')" for c in

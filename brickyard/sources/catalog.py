@@ -14,6 +14,7 @@ import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 
 def create_database(spark: SparkSession, name: str) -> None:
@@ -69,6 +70,24 @@ def ensure_table(spark: SparkSession, table: str, schema_ddl: str, root: str) ->
     spark.sql(f"CREATE TABLE {table} ({schema_ddl}) USING parquet LOCATION '{location}'")
 
 
+def create_partitioned_table(spark: SparkSession, table: str, schema: StructType, part: str, root: str) -> None:
+    """Create an empty Parquet table whose text partitions :func:`add_partition` fills."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    location = f"{root.rstrip('/')}/{table.split('.')[-1]}/{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {table} ({columns}, `{part}` string) USING parquet PARTITIONED BY ({part}) "
+              f"LOCATION '{location}'")
+
+
+def add_partition(spark: SparkSession, table: str, part: str, value: str, location: str) -> None:
+    """Let the partition ``value`` of ``table`` show the files in ``location``, instead of its old ones if it had any.
+
+    The old files stay where they are.
+    """
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({part}='{value}') LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {table} PARTITION ({part}='{value}') SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+
+
 def append_table(df: DataFrame, table: str) -> None:
     """Append rows to an existing table, matching columns by name."""
     spark = df.sparkSession

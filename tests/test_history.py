@@ -16,6 +16,8 @@ CASES = [
     (hi.staff_current_end_job, hi.STAFF_CURRENT_END_SQL),
     (hi.staff_history_as_of_job, hi.STAFF_HISTORY_AS_OF_SQL),
     (hi.loan_schedule_history_job, hi.LOAN_SCHEDULE_HISTORY_SQL),
+    (hi.loan_schedule_merge_day_job, hi.LOAN_SCHEDULE_MERGE_DAY_SQL),
+    (hi.staff_change_log_job, hi.STAFF_CHANGE_LOG_SQL),
     (hi.row_fingerprint_job, hi.ROW_FINGERPRINT_SQL),
 ]
 
@@ -97,13 +99,58 @@ def test_daily_load_matches_build_and_reruns_cleanly(spark, odd_dir):
     loaded = hi.staff_history_daily_load(spark, staff, table=table)
     assert _ordered(loaded.collect()) == _ordered(hi.staff_history_build(staff).collect())
     last = staff.agg(F.max(hi.DAY)).first()[0]
-    assert hi.load_staff_day(spark, staff.filter(F.col(hi.DAY) == last), table, "unused") is False
+    assert hi.load_staff_day(spark, staff, last, table, "unused") is False
     bad = _staff(spark, [_row(1, D(2030, 1, 1)), _row(1, D(2030, 1, 1), salary=1)])
     with pytest.raises(scd2.ConflictingSnapshotError):
-        hi.load_staff_day(spark, bad, table, "unused")
+        hi.load_staff_day(spark, bad, D(2030, 1, 1), table, "unused")
     assert spark.table(table).count() == loaded.count()
 
 
+def test_a_day_leaves_closed_versions_alone(spark, scratch):
+    staff = _staff(spark, [_row(1, D(2024, 3, d), salary=d) for d in (1, 2, 3)])
+    table = "staff_parts.history"
+    hi.staff_history_daily_load(spark, staff, table=table, root=scratch)
+
+    def files(part):
+        return set(spark.table(table).filter(F.col("part") == part).inputFiles())
+
+    closed = files("2024-03-02")
+    later = _staff(spark, [_row(1, D(2024, 3, 4), salary=4)])
+    assert hi.load_staff_day(spark, later, D(2024, 3, 4), table, scratch)
+    assert closed and files("2024-03-02") == closed
+    rows = spark.table(table).orderBy("salary").collect()
+    assert [(r.salary, r.is_first, r.is_last) for r in rows] == [(1, 1, 0), (2, 0, 0), (3, 0, 0), (4, 0, 1)]
+
+
+def _loans(spark, rows):
+    return spark.createDataFrame(rows, "credit_id bigint, due_date date, monthly_payment int, "
+                                       "remaining_amount int, snapshot_day date")
+
+
+def test_merging_a_set_extends_or_replaces_the_current_one(spark):
+    june = [D(2022, 6, d) for d in range(1, 6)]
+    july, august = D(2022, 7, 1), D(2022, 8, 1)
+    before = [(1, july, 10, 90, june[0]), (2, july, 5, 50, june[0]), (2, august, 5, 45, june[0]), (3, july, 1, 1, june[0])]
+    same, changed, new = (1, july, 10, 90, june[1]), (2, july, 5, 50, june[1]), (4, july, 7, 7, june[1])
+    history = hi.loan_schedule_history(_loans(spark, before))
+    merged = hi.loan_schedule_merge(history, _loans(spark, [same, changed, new])).checkpoint()
+    got = sorted(tuple(r) for r in merged.collect())
+    assert got == [
+        (1, july, 10, 90, june[0], june[1], 1, 1),
+        (2, july, 5, 50, june[0], june[0], 1, 0), (2, july, 5, 50, june[1], june[1], 0, 1),
+        (2, august, 5, 45, june[0], june[0], 1, 0),
+        (3, july, 1, 1, june[0], june[0], 1, 1), (4, july, 7, 7, june[1], june[1], 1, 1)]
+    again = hi.loan_schedule_merge(merged, _loans(spark, [same, changed, new]))
+    assert sorted(tuple(r) for r in again.collect()) == got
+
+
+def test_change_log_names_each_changed_attribute(spark):
+    rows = [_row(1, D(2024, 3, 1)), _row(1, D(2024, 3, 2), salary=200, manager=7), _row(1, D(2024, 3, 5), salary=200, manager=7)]
+    log = hi.staff_change_log(hi.staff_history_build(_staff(spark, rows))).collect()
+    assert sorted((r.column_name, r.old_value, r.new_value, r.changed_on) for r in log) == [
+        ("manager_id", None, "7", D(2024, 3, 2)), ("salary", "100", "200", D(2024, 3, 2))]
+
+
 def test_set_versions_follow_the_golden_rules(spark):
     rows = [(1, D(2022, 7, 1), 10, 90, D(2022, 6, 1)), (1, D(2022, 8, 1), 10, 80, D(2022, 6, 1)),
             (1, D(2022, 7, 1), 10, 90, D(2022, 6, 2)), (1, D(2022, 8, 1), 10, 80, D(2022, 6, 2)),
