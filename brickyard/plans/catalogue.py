@@ -7,18 +7,19 @@ Scale notes
   join sees one row per artist however many songs a prolific artist has.
 * Set-list picks are ``min(struct(...))`` aggregates (combined map-side); the second
   longest song is a second aggregate over the songs minus each artist's longest.
-* Line-up planning loops over line-ups (a small parameter), never over artists; each
-  step is a distributed top-k over the remaining candidates.
+* Line-up planning takes a short list from a distributed top-k per kind of act; its
+  length follows from the number and size of the line-ups, not from the artists.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from brickyard.functions import leading_part, seeded_digest
-from brickyard.operators.ranking import pick_first
+from brickyard.operators.ranking import top_k_per_group
 from brickyard.operators.numbering import seeded_positions
-from brickyard.session import checkpoint_root
 from brickyard.sources.extracts import read_extract
 
 ARTIST_SEPARATOR = "; "
@@ -164,65 +165,98 @@ def plan_lineups(eligibility: DataFrame, favourites: DataFrame, profiles: DataFr
                  size: int = 7, seed: int = 42) -> DataFrame:
     """Line-ups headed by each fan favourite, filled with compatible eligible acts.
 
-    Each line-up excludes one side of every forbidden mix, chosen so the headliner fits;
-    it then takes an energetic act if the headliner is not one, and fills the remaining
-    places with the first compatible acts in seeded order. Acts are used once.
+    Acts that agree in energy and genre flags are interchangeable, so the first
+    ``size`` acts per favourite of each such kind, in seeded order, are enough to seat
+    every line-up. Only that short list leaves Spark; its length depends on the
+    parameters, not on the data. Acts are used once.
     """
     spark = eligibility.sparkSession
-    heads = (favourites.select("rank", "artist_name")
-             .join(profiles, "artist_name", "left").join(eligibility.select("artist_name", "energetic"), "artist_name"))
-    # The candidate pool is computed once (songs summed, profiles joined) and written to
-    # the shared checkpoint folder; every line-up step then reads it instead of
-    # recomputing it from the song table. One row per eligible artist.
-    checkpoint_root(spark)
-    pool = (eligibility.filter("eligible").select("artist_name", "energetic")
-            .join(favourites.select("artist_name"), "artist_name", "left_anti")
-            .join(profiles, "artist_name", "left")
-            .withColumn("order_key", seeded_digest(seed, "artist_name"))
-            .checkpoint(eager=True))
-    n_mix = len(FORBIDDEN_MIXES)
-    chosen: DataFrame | None = None
-    for head in heads.orderBy("rank").collect():
-        banned = []
-        for i in range(n_mix):
-            banned.append(f"mix{i}_b" if head[f"mix{i}_a"] else f"mix{i}_a")
-        fits = F.lit(True)
-        for col in banned:
-            fits = fits & ~F.coalesce(F.col(col), F.lit(False))
-        free = pool.filter(fits)
-        if chosen is not None:
-            free = free.join(chosen.select("artist_name"), "artist_name", "left_anti")
-        picks = []
-        if not head["energetic"]:
-            picks.append(free.filter("energetic").orderBy("order_key", "artist_name").limit(1)
-                         .select("artist_name"))
-        need = size - 1 - len(picks)
-        others = free
-        for p in picks:
-            others = others.join(p, "artist_name", "left_anti")
-        picks.append(others.orderBy("order_key", "artist_name").limit(need).select("artist_name"))
-        members = spark.createDataFrame([(head["artist_name"],)], "artist_name string")
-        for p in picks:
-            members = members.unionByName(p)
-        members = members.select(F.lit(int(head["rank"])).alias("lineup_id"), "artist_name").checkpoint()
-        chosen = members if chosen is None else chosen.unionByName(members)
-    if chosen is None:
+    flags = [f"mix{i}_{side}" for i in range(len(FORBIDDEN_MIXES)) for side in "ab"]
+    acts = (eligibility.filter("eligible").join(profiles, "artist_name", "left")
+            .select("artist_name", *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in ["energetic", *flags]]))
+    heads = [r.asDict() for r in favourites.select("rank", "artist_name").join(acts, "artist_name").collect()]
+    if not heads:
         return spark.createDataFrame([], "lineup_id int, artist_name string")
-    return chosen
+    order = [seeded_digest(seed, "artist_name"), F.col("artist_name")]
+    others = acts.join(favourites.select("artist_name"), "artist_name", "left_anti")
+    short_list = top_k_per_group(others, ["energetic", *flags], order, len(heads) * size)
+    pool = [r.asDict() for r in short_list.orderBy(*order).collect()]
+    return spark.createDataFrame(_seat_acts(sorted(heads, key=lambda h: h["rank"]), pool, size),
+                                 "lineup_id int, artist_name string")
+
+
+def _seat_acts(heads: list[dict], pool: list[dict], size: int) -> list[tuple[int, str]]:
+    """Seat acts so that as many places as possible are taken, energetic acts first.
+
+    Each line-up bars one side of every forbidden mix: the side its headliner rules out,
+    or else the one that leaves fewer places empty.
+    """
+    options = [list(product(*[[side for side, other in ("ab", "ba") if head[f"mix{i}_{other}"]] or ["a", "b"]
+                              for i in range(len(FORBIDDEN_MIXES))])) for head in heads]
+    places = [(n, True) for n, head in enumerate(heads) if not head["energetic"]]
+    places += [(n, False) for n, head in enumerate(heads) for _ in range(size - 1 - (not head["energetic"]))]
+    barred = [choice[0] for choice in options]
+    seated = _match(places, pool, barred)
+    for n, choices in enumerate(options):
+        for choice in choices[1:]:
+            if len(seated) == len(places):
+                break
+            trial = [*barred[:n], choice, *barred[n + 1:]]
+            found = _match(places, pool, trial)
+            if len(found) > len(seated):
+                barred, seated = trial, found
+    return ([(h["rank"], h["artist_name"]) for h in heads]
+            + [(heads[places[p][0]]["rank"], pool[a]["artist_name"]) for a, p in seated.items()])
+
+
+def _match(places: list[tuple[int, bool]], pool: list[dict], barred: list[tuple[str, ...]]) -> dict[int, int]:
+    """A largest assignment of acts to places, found by augmenting paths: act -> place."""
+    holder: dict[int, int] = {}
+
+    def fits(place: int, act: int) -> bool:
+        lineup, energetic = places[place]
+        return ((pool[act]["energetic"] or not energetic)
+                and not any(pool[act][f"mix{i}_{side}"] for i, side in enumerate(barred[lineup])))
+
+    def seat(place: int, tried: set[int]) -> bool:
+        suited = [a for a in range(len(pool)) if a not in tried and fits(place, a)]
+        free = next((a for a in suited if a not in holder), None)
+        if free is not None:
+            holder[free] = place
+            return True
+        for act in suited:
+            if act not in tried:
+                tried.add(act)
+                if seat(holder[act], tried):
+                    holder[act] = place
+                    return True
+        return False
+
+    for place in range(len(places)):
+        seat(place, set())
+    return holder
 
 
 def festival_lineup_plan(artists: DataFrame, songs: DataFrame, lineups: int = 7,
                          size: int = 7, seed: int = 42) -> DataFrame:
-    """Line-ups with each member's role and set list."""
+    """Line-ups with each member's role and set list, and the rules its line-up breaks.
+
+    ``broken_rules`` is empty for a valid line-up; it names what is missing where the
+    catalogue has too few suitable acts.
+    """
     kept = drop_homonyms(artists)
     eligibility = artist_eligibility(songs, kept)
     favourites = fan_favourites(eligibility, kept, lineups)
-    plan = plan_lineups(eligibility, favourites, genre_profile(kept), size, seed)
+    profiles = genre_profile(kept)
+    plan = plan_lineups(eligibility, favourites, profiles, size, seed)
+    broken = (audit_lineups(plan, eligibility, favourites, profiles, size)
+              .groupBy("lineup_id").agg(F.array_sort(F.collect_list("rule")).alias("rules")))
     songs_for = set_lists(songs, eligibility)
     return (plan.join(favourites.select("artist_name", "stage_label"), "artist_name", "left")
-            .join(songs_for, "artist_name", "left")
+            .join(songs_for, "artist_name", "left").join(broken, "lineup_id", "left")
             .select("lineup_id", "artist_name", F.coalesce("stage_label", F.lit("")).alias("stage_label"),
-                    "most_popular_song", "loudest_song", "longest_song"))
+                    "most_popular_song", "loudest_song", "longest_song",
+                    F.array_join(F.coalesce("rules", F.array()), ", ").alias("broken_rules")))
 
 
 # ---------------------------------------------------------------- jobs over extracts

@@ -407,6 +407,13 @@ def vault_initial_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return initial_load(spark, *_extracts(spark, base_dir), database=_database_for(base_dir))
 
 
+def load_for_reading(spark: SparkSession, base_dir: str) -> str:
+    """Load the vault over the extracts in ``base_dir`` and return its database."""
+    database = _database_for(base_dir) + "_directory"
+    initial_load(spark, *_extracts(spark, base_dir), database=database)
+    return database
+
+
 def vault_promote_buffer_job(spark: SparkSession, base_dir: str) -> DataFrame:
     listings = _extracts(spark, base_dir)[0]
     buffered = sat_listings(listings, build_dictionary(listings, DICTIONARY["ref_listing_locations"]), BUFFER)

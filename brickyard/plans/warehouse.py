@@ -11,6 +11,8 @@ Scale notes
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from brickyard.functions import (
@@ -162,6 +164,57 @@ def top_movies(ratings: DataFrame, movies: DataFrame, first_year: int = 2005,
             .limit(k).select("movie_title", "sum_ratings", "avg_rating"))
 
 
+def movie_profile(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """One row per movie that the catalogue, a rating or a tag names.
+
+    Ratings and tags are counted per movie before the full outer joins, so a movie with
+    a tenth of all ratings joins as one row. The most frequent tag wins ties by code point.
+    """
+    listed = F.filter(F.split("genres", r"\|"), lambda g: g != NO_GENRES)
+    films = movies.select("movie_id", F.lit(True).alias("listed"), clean_title("title").alias("title"),
+                          title_year("title").alias("year"), listed.alias("genres"))
+    rated = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("avg_rating"))
+    per_tag = (tags.select(parse_int_text("movie_id").alias("movie_id"), "tag").filter(F.col("movie_id").isNotNull())
+               .groupBy("movie_id", "tag").agg(F.count(F.lit(1)).alias("n")))
+    tagged = per_tag.groupBy("movie_id").agg(
+        F.sum("n").alias("tag_count"), F.min(F.struct(-F.col("n"), F.col("tag").alias("tag")))["tag"].alias("top_tag"))
+    return (films.join(rated, "movie_id", "full").join(tagged, "movie_id", "full")
+            .select("movie_id", F.col("listed").isNotNull().alias("in_catalogue"), "title", "year", "genres",
+                    F.coalesce("rating_count", F.lit(0)).cast("bigint").alias("rating_count"), "avg_rating",
+                    F.coalesce("tag_count", F.lit(0)).cast("bigint").alias("tag_count"), "top_tag"))
+
+
+def movie_load_rejects(viewers: DataFrame, movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """Values that curation cannot read or that refer to nothing, with the rows that hold them.
+
+    Rows are counted per value first, so parsing and the anti joins see each value once.
+    """
+    def values(table: DataFrame, column: str) -> DataFrame:
+        return (table.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("raw"))
+                .agg(F.count(F.lit(1)).alias("row_count")))
+
+    def found(rows: DataFrame, table: str, column: str, reason: str) -> DataFrame:
+        return rows.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                           F.lit(reason).alias("reason"), F.col("raw").cast("string").alias("raw_value"), "row_count")
+
+    raw = F.col("raw")
+    readers = [(viewers, "viewers", "birth_date", parse_mdy_date(raw)),
+               (viewers, "viewers", "registration_date", parse_mdy_date(raw)),
+               (movies, "movies", "title", title_year(raw)),
+               (ratings, "ratings", "created_at", parse_mdy_timestamp(raw)),
+               (tags, "movie_tags", "created_at", parse_mdy_timestamp(raw, seconds=False)),
+               (tags, "movie_tags", "movie_id", parse_int_text(raw))]
+    parts = [found(values(table, column).filter(parsed.isNull()), name, column, "unreadable")
+             for table, name, column, parsed in readers]
+    for table, name, column, owner in [(ratings, "ratings", "user_id", viewers), (ratings, "ratings", "movie_id", movies),
+                                       (tags, "movie_tags", "user_id", viewers), (tags, "movie_tags", "movie_id", movies)]:
+        key = parse_int_text(raw.cast("string"))
+        named = values(table, column).withColumn("key", key).filter(F.col("key").isNotNull())
+        unknown = named.join(owner.select(F.col(column).alias("key")), "key", "left_anti")
+        parts.append(found(unknown, name, column, "unknown"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- the load
 
 WAREHOUSE_TABLES = ["users", "ratings", "genres", "movies", "tags", "tags_raw"]
@@ -246,6 +299,14 @@ def top_movies_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_movies(curate_ratings_job(spark, base_dir), _titles(spark, base_dir))
 
 
+def movie_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return movie_profile(*[read_extract(spark, base_dir, t) for t in ("movies", "ratings", "movie_tags")])
+
+
+def movie_load_rejects_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return movie_load_rejects(*[read_extract(spark, base_dir, t) for t in ("viewers", "movies", "ratings", "movie_tags")])
+
+
 def movie_warehouse_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_movie_warehouse(spark, base_dir)
 
@@ -367,3 +428,36 @@ UNION ALL SELECT 'genres', (SELECT count(*) FROM genre_dictionary)
 UNION ALL SELECT 'movies', (SELECT count(*) FROM movies)
 UNION ALL SELECT 'tags', (SELECT count(*) FROM tag_sets)
 UNION ALL SELECT 'tags_raw', (SELECT count(*) FROM movie_tags)"""
+
+MOVIE_PROFILE_SQL = f"""
+WITH {CLEAN_MOVIES_CTE},
+t AS (SELECT {_sql_int_text('movie_id')} AS id, tag FROM movie_tags),
+named AS (SELECT movie_id FROM movies UNION SELECT movie_id FROM ratings UNION SELECT id FROM t WHERE id IS NOT NULL),
+r AS (SELECT movie_id, count(*) AS n, avg(rating) AS mean FROM ratings GROUP BY movie_id),
+g AS (SELECT id, tag, count(*) AS n FROM t GROUP BY id, tag),
+top AS (SELECT id, sum(n) AS n, first(tag ORDER BY n DESC, tag) AS tag FROM g GROUP BY id)
+SELECT movie_id, m.movie_id IS NOT NULL AS in_catalogue, m.title, m.year,
+  list_filter(string_split(m.genres, '|'), lambda x: x <> '(no genres listed)') AS genres,
+  coalesce(r.n, 0) AS rating_count, r.mean AS avg_rating, CAST(coalesce(top.n, 0) AS BIGINT) AS tag_count, top.tag AS top_tag
+FROM named LEFT JOIN clean_movies m USING (movie_id) LEFT JOIN r USING (movie_id) LEFT JOIN top ON top.id = movie_id"""
+
+
+def _sql_rejects(table: str, column: str, reason: str, condition: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{reason}' AS reason, "
+            f"CAST({column} AS VARCHAR) AS raw_value, count(*) AS row_count FROM {table} "
+            f"WHERE {column} IS NOT NULL AND {condition} GROUP BY {column}")
+
+
+MOVIE_LOAD_REJECTS_SQL = " UNION ALL ".join([
+    _sql_rejects("viewers", "birth_date", "unreadable", f"({_sql_mdy_date('birth_date')}) IS NULL"),
+    _sql_rejects("viewers", "registration_date", "unreadable", f"({_sql_mdy_date('registration_date')}) IS NULL"),
+    _sql_rejects("movies", "title", "unreadable", "NOT regexp_matches(title, ' \\(\\d{4}\\)\\s*$')"),
+    _sql_rejects("ratings", "created_at", "unreadable", f"({_sql_mdy_timestamp('created_at')}) IS NULL"),
+    _sql_rejects("movie_tags", "created_at", "unreadable", f"({_sql_mdy_timestamp('created_at', False)}) IS NULL"),
+    _sql_rejects("movie_tags", "movie_id", "unreadable", f"({_sql_int_text('movie_id')}) IS NULL"),
+    _sql_rejects("ratings", "user_id", "unknown", "user_id NOT IN (SELECT user_id FROM viewers)"),
+    _sql_rejects("ratings", "movie_id", "unknown", "movie_id NOT IN (SELECT movie_id FROM movies)"),
+    _sql_rejects("movie_tags", "user_id", "unknown", "user_id NOT IN (SELECT user_id FROM viewers)"),
+    _sql_rejects("movie_tags", "movie_id", "unknown",
+                 f"({_sql_int_text('movie_id')}) NOT IN (SELECT movie_id FROM movies)"),
+])

@@ -57,6 +57,21 @@ def test_plan_obeys_the_rules(spark):
     assert ca.audit_lineups(plan, elig, fav, prof).count() == 0
 
 
+def test_plan_keeps_energetic_acts_for_later_lineups(spark):
+    # Made-up catalogue: exactly 49 acts, of which 14 are energetic and none is a headliner.
+    names = [f"x{i:02d}" for i in range(49)]
+    kept = spark.createDataFrame([(n, "GE", "rock" if i % 7 == 3 else "k-pop" if i % 7 == 4 else "pop")
+                                  for i, n in enumerate(names)], "artist_name string, country string, tags string")
+    elig = spark.createDataFrame([(n, True, i >= 35) for i, n in enumerate(names)],
+                                 "artist_name string, eligible boolean, energetic boolean")
+    fav = spark.createDataFrame([(r, names[r * 2], 1.0 / r, f"Main Stage - {names[r * 2]}") for r in range(1, 8)],
+                                "rank int, artist_name string, ratio double, stage_label string")
+    prof = ca.genre_profile(kept)
+    plan = ca.plan_lineups(elig, fav, prof)
+    assert plan.select("artist_name").distinct().count() == 49
+    assert ca.audit_lineups(plan, elig, fav, prof).collect() == []
+
+
 def test_plan_on_scarce_data_keeps_the_genre_rules(spark, data_root):
     base = f"{data_root}/sf0.1"
     songs, kept, elig = ca._inputs(spark, base)
@@ -75,3 +90,5 @@ def test_plan_on_scarce_data_keeps_the_genre_rules(spark, data_root):
             assert head[f"mix{i}_a"] and head[f"mix{i}_b"]
     full = ca.festival_lineup_plan_job(spark, base)
     assert full.filter(F.col("stage_label") != "").count() == fav.count()
+    incomplete = {r.lineup_id for r in found}
+    assert {r.lineup_id for r in full.filter("broken_rules <> ''").collect()} == incomplete

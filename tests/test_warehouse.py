@@ -17,6 +17,8 @@ CASES = [
     (wh.repeated_tags_job, wh.REPEATED_TAGS_SQL, False),
     (wh.largest_tag_sets_job, wh.LARGEST_TAG_SETS_SQL, True),
     (wh.top_movies_job, wh.TOP_MOVIES_SQL, True),
+    (wh.movie_profile_job, wh.MOVIE_PROFILE_SQL, False),
+    (wh.movie_load_rejects_job, wh.MOVIE_LOAD_REJECTS_SQL, False),
 ]
 
 
@@ -28,3 +30,16 @@ def test_job_matches_sql(spark, request, which, job, sql, ordered):
     dcols, want = duck_rows(base, sql)
     assert cols == dcols
     assert_same_rows(got, want, ordered=ordered)
+
+
+def test_profile_keeps_movies_named_by_one_table_only(spark):
+    movies = spark.createDataFrame([(1, "Heat: The (1999)", "Drama|Crime"), (2, "Plain", "(no genres listed)")],
+                                   "movie_id bigint, title string, genres string")
+    ratings = spark.createDataFrame([(1, 1, 4.0), (1, 1, None), (1, 9, 2.0)], "user_id bigint, movie_id bigint, rating double")
+    tags = spark.createDataFrame([(1, " 8 ", "b"), (2, "8", "a"), (3, "n/a", "a")], "user_id bigint, movie_id string, tag string")
+    got = {r.movie_id: tuple(r)[1:] for r in wh.movie_profile(movies, ratings, tags).collect()}
+    assert got == {
+        1: (True, "The Heat", 1999, ["Drama", "Crime"], 2, 4.0, 0, None),
+        2: (True, "Plain", None, [], 0, None, 0, None),
+        8: (False, None, None, None, 0, None, 2, "a"),
+        9: (False, None, None, None, 1, 2.0, 0, None)}
