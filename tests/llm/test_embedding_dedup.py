@@ -50,6 +50,20 @@ def test_equals_brute_force(spark, monkeypatch):
     assert all(a[:1] == b[:1] and a[1] <= b[1] for a, b in zip(got, want))
 
 
+def test_pairs_across_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "PER_CENTRE", 20)
+    rng = np.random.default_rng(3)
+    base = rng.normal(0, 1, (1200, 64))
+    both = np.float32(np.vstack([base, base + rng.normal(0, 0.4, base.shape), np.repeat(base[:1], 3000, axis=0)]))
+    rows = [(i, v.tolist()) for i, v in enumerate(both)]
+    got = {r.vec_id: r.n_links for r in near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    unit = both[:2400] / np.linalg.norm(both[:2400], axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    copies = np.where(np.arange(2400) == 0, 3001, 1)
+    want = linked @ copies - 1
+    assert sum(got[i] == want[i] for i in range(2400)) >= 0.998 * 2400
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     only = spark.createDataFrame([(None, [1.0]), (1, None)], "vec_id long, embedding array<float>")
