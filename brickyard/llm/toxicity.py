@@ -8,6 +8,7 @@ a text's words add up to its evidence, which a logistic curve turns into a score
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -64,37 +65,53 @@ def train(documents: DataFrame, labels: DataFrame, most_toxic: int = 1000, most_
     """Fit on at most ``most_toxic`` toxic and ``most_clean`` other texts of ``documents``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; rows with null in either are passed
-    over). The sample is the rows with the lowest hash of the id, the same in every run.
+    over). The sample is the rows with the lowest hash of the id, the same in every run. A
+    text with both labels counts as toxic. One task fits the model and returns only that.
     Without a toxic or a clean text the score is the share of toxic labels for all.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
     by_hash = F.xxhash64("doc_id", F.lit("toxicity sample"))
     chosen = [known.where(F.col("toxic") == c).orderBy(by_hash, "doc_id").limit(most)
               for c, most in ((0, most_clean), (1, most_toxic))]
-    sizes = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    # Both samples are bounded by the parameter, so they are safe to broadcast and to fetch.
+    totals = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # Both samples are bounded by the parameters, so they are safe to broadcast and to put in one task.
     sample = (documents.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-              .dropDuplicates(["text"]).orderBy("doc_id", "toxic").toArrow())
-    toxic = sample["toxic"].to_numpy() == 1
-    if toxic.all() or not toxic.any():
-        share = np.clip(toxic.mean() if len(toxic) else 0.0, 1e-6, 1 - 1e-6)
-        return Scorer(crf.Model(), 0.0, float(np.log(share / (1 - share))))
-    # Taken piece by piece, so that the planning process holds little beside the features.
-    counts, parts = [], []
-    for batch in sample.select(["text"]).to_batches():
+              .groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"))
+              .repartition(1).sortWithinPartitions("doc_id", "text").select("text", "toxic"))
+    fitted = sample.mapInArrow(lambda batches: _fit_sample(batches, totals), "scorer binary").collect()
+    return pickle.loads(fitted[0].scorer) if fitted else _constant(0.0)
+
+
+def _constant(share: float) -> Scorer:
+    share = np.clip(share, 1e-6, 1 - 1e-6)
+    return Scorer(crf.Model(), 0.0, float(np.log(share / (1 - share))))
+
+
+def _fit_sample(batches: Iterator[pa.RecordBatch], totals: dict[int, int]) -> Iterator[pa.RecordBatch]:
+    """Fit in the task that holds the sample; of each text only its features stay in memory."""
+    labels, counts, parts = [], [], []
+    for batch in batches:
         for piece in slices(batch, "text"):
             words = split_words(piece["text"], lower=True)
+            labels.append(piece["toxic"].to_numpy() == 1)
             counts.append(words.counts)
             parts.append(crf.word_features(words))
-    first, features = np.append(0, np.cumsum(np.concatenate(counts))), np.concatenate(parts)
-    del parts, sample
-    field = crf.fit(features, first, _label_words(features, first, toxic))
-    evidence = np.empty(len(toxic))
-    for k in range(0, len(toxic), 500):
-        cut = first[k:k + 501]
-        evidence[k:k + 500], _ = _evidence(field, features[cut[0]:cut[-1]], cut - cut[0])
-    weight = np.where(toxic, sizes.get(1, 1) / toxic.sum(), sizes.get(0, 1) / (~toxic).sum())
-    return Scorer(field, *_logistic(evidence, toxic, weight / weight.mean()))
+    if not labels:
+        return
+    toxic = np.concatenate(labels)
+    if toxic.all() or not toxic.any():
+        scorer = _constant(toxic.mean())
+    else:
+        first, features = np.append(0, np.cumsum(np.concatenate(counts))), np.concatenate(parts)
+        del parts
+        field = crf.fit(features, first, _label_words(features, first, toxic))
+        evidence = np.empty(len(toxic))
+        for k in range(0, len(toxic), 500):
+            cut = first[k:k + 501]
+            evidence[k:k + 500], _ = _evidence(field, features[cut[0]:cut[-1]], cut - cut[0])
+        weight = np.where(toxic, totals.get(1, 1) / toxic.sum(), totals.get(0, 1) / (~toxic).sum())
+        scorer = Scorer(field, *_logistic(evidence, toxic, weight / weight.mean()))
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(scorer)], pa.binary())], names=["scorer"])
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:

@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from brickyard.llm import jaccard_join
+from brickyard.llm import components, jaccard_join
 from brickyard.llm.components import connected_components
 from brickyard.llm.jaccard_join import keep_one_of_each, similar_documents
 from brickyard.llm.signature_tree import link_similar, similar
@@ -87,3 +87,17 @@ def test_tree_tests_every_pair_that_matters():
 def test_components_of_a_long_path(spark):
     path = spark.range(1, 300).selectExpr("id as a", "id - 1 as b")
     assert connected_components(path, "a", "b").where("component <> 0").count() == 0
+
+
+def test_components_equal_a_walk(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", 50)
+    rng = np.random.default_rng(9)
+    links = [(int(a), int(b)) for a, b in rng.integers(0, 700, (450, 2))] + [(None, 3), (5, None), (8, 8)]
+    root = {n: n for link in links[:450] + [(8, 8)] for n in link}
+    for _ in range(700):
+        for a, b in links[:450]:
+            root[a] = root[b] = min(root[a], root[b])
+    table = spark.createDataFrame(links, "a long, b long").repartition(6)
+    got = {r.node: r.component for r in connected_components(table, "a", "b").collect()}
+    joined = {a for a, b in links[:450] if a != b} | {b for a, b in links[:450] if a != b}
+    assert got == {n: root[n] for n in joined}
