@@ -37,30 +37,39 @@ class Whitening:
         return (rows - self.base.astype(rows.dtype)).astype(np.float64) - self.rest
 
 
-def _totals(vectors: DataFrame, of: Callable[[np.ndarray], np.ndarray], kind: T.DataType, size: int) -> list:
-    """Sum ``of(rows)``, an array of ``size`` numbers, over all rows."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _totals(vectors: DataFrame, of: Callable[[np.ndarray], np.ndarray], whole: bool = False) -> np.ndarray:
+    """Sum the table ``of(rows)`` over all rows; every task adds up its own, then lines are added by number."""
+    def lines(line: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
+        values = pa.ListArray.from_arrays(pa.array(np.arange(len(total) + 1, dtype=np.int32) * total.shape[1]), pa.array(total.ravel()))
+        return pa.RecordBatch.from_arrays([pa.array(line.astype(np.int32)), values], names=["line", "total"])
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
             if batch.num_rows:
-                part = of(matrix(batch["embedding"])).ravel()
+                part = np.atleast_2d(of(matrix(batch["embedding"])))
                 total = part if total is None else total + part
         if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], names=["cell", "total"])
+            yield lines(np.arange(len(total)), total)
+
+    def by_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for line, values in zip(batch["line"].to_pylist(), matrix(batch["total"]) if batch.num_rows else ()):
+                totals[line] = totals[line] + values if line in totals else values
+        if totals:
+            yield lines(np.array(list(totals)), np.stack(list(totals.values())))
 
-    schema = T.StructType([T.StructField("cell", T.IntegerType()), T.StructField("total", kind)])
-    summed = vectors.mapInArrow(run, schema).groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    out = [0] * size
-    for cell, total in zip(summed["cell"].to_pylist(), summed["total"].to_pylist()):
-        out[cell] = total
-    return out
+    schema = f"line int, total array<{'long' if whole else 'double'}>"
+    summed = vectors.mapInArrow(in_task, schema).repartition("line").mapInArrow(by_line, schema).toArrow()
+    return matrix(summed["total"])[np.argsort(summed["line"].to_numpy())]
 
 
-def _covariance(vectors: DataFrame, centred: Callable[[np.ndarray], np.ndarray], n: int, dims: int) -> np.ndarray:
+def _covariance(vectors: DataFrame, centred: Callable[[np.ndarray], np.ndarray], n: int) -> np.ndarray:
     def products(rows: np.ndarray) -> np.ndarray:
         rows = centred(rows)
         return rows.T @ rows
-    return np.array(_totals(vectors, products, T.DoubleType(), dims * dims)).reshape(dims, dims) / n
+    return _totals(vectors, products) / n
 
 
 def fit_whitening(vectors: DataFrame, most: int | None = None) -> Whitening:
@@ -79,20 +88,20 @@ def fit_whitening(vectors: DataFrame, most: int | None = None) -> Whitening:
         return Whitening(0, [], np.empty(0), np.empty(0), np.empty(0), 0.0, np.empty((0, 0)))
     different = different.where(F.size("embedding") == dims)
     whole = isinstance(vectors.schema["embedding"].dataType.elementType, T.IntegralType)
-    wide, kind = (np.int64, T.LongType()) if whole else (np.float64, T.DoubleType())
-    sums = _totals(different, lambda rows: rows.sum(axis=0, dtype=wide), kind, dims)
+    wide = np.int64 if whole else np.float64
+    sums = _totals(different, lambda rows: rows.sum(axis=0, dtype=wide), whole)[0].tolist()
     base = np.array([round(s / n) for s in sums])
     rest = np.array([(s - n * int(b)) / n for s, b in zip(sums, base)])
     fitted = Whitening(n, sums, base, rest, np.empty(0), 0.0, np.empty((dims, 0)))
-    covariance = _covariance(different, fitted.centred, n, dims)
+    covariance = _covariance(different, fitted.centred, n)
     variance, components = symmetric_components((covariance + covariance.T) / 2)
     real = (variance > 1e-12 * max(variance.max(), 0)) & (np.arange(dims) < (most or dims))
     fitted.variance, fitted.total_variance = variance[real], float(np.trace(covariance))
     fitted.turn = components[:, real] / np.sqrt(variance[real])
     if k := int(real.sum()):
         turned = lambda rows: fitted.centred(rows) @ fitted.turn
-        mean = np.array(_totals(different, lambda rows: turned(rows).sum(axis=0), T.DoubleType(), k)) / n
-        after = _covariance(different, lambda rows: turned(rows) - mean, n, k)
+        mean = _totals(different, lambda rows: turned(rows).sum(axis=0))[0] / n
+        after = _covariance(different, lambda rows: turned(rows) - mean, n)
         fitted.identity_error = float(np.abs(after - np.eye(k)).max())
     return fitted
 
