@@ -54,8 +54,9 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     and survives the loss of executors. Nothing but a count of changes reaches the driver.
     """
     checkpoint_root(links.sparkSession)
-    one_way = (links.select(F.col(a).cast("long").alias("node"), F.col(b).cast("long").alias("next")).dropna()
-               .mapInArrow(_shorten, "node long, next long"))
+    one_way = links.select(F.greatest(a, b).cast("long").alias("node"), F.least(a, b).cast("long").alias("next"))
+    # A node's links to smaller ones meet in one task, which leaves hardly more links than nodes.
+    one_way = one_way.where("node <> next").repartition("node").mapInArrow(_shorten, "node long, next long")
     ways = F.explode(F.array(F.struct("node", "next"), F.struct(F.col("next").alias("node"), F.col("node").alias("next"))))
     both = one_way.select(ways.alias("way")).select("way.*").distinct().checkpoint()
     labels = both.groupBy("node").agg(F.least("node", F.min("next")).alias("component")).checkpoint()

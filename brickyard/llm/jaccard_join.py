@@ -82,7 +82,7 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
     banded = sets.select("set_id", F.explode("bands").alias("band"))
     hubs = (banded.groupBy("band").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
             .where("hub < last").drop("last"))
-    links = banded.join(hubs, "band").where("set_id <> hub").select("set_id", "hub").distinct()
+    links = banded.join(hubs, "band").where("set_id <> hub").select("set_id", "hub")
     return connected_components(links, "set_id", "hub").toDF("set_id", "candidates")
 
 
