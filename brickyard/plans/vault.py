@@ -83,6 +83,14 @@ def source_systems(spark: SparkSession, name: str = SOURCE_NAME) -> DataFrame:
     return spark.createDataFrame([(SOURCE_ID, name)], "id int, source_system_name string")
 
 
+def source_id_of(registry: DataFrame, name: str) -> int:
+    """The id under which ``name`` is registered; an error if it is not."""
+    found = registry.where(F.col("source_system_name") == name).select("id").first()
+    if found is None:
+        raise ValueError(f"no source system is registered as {name!r}")
+    return found.id
+
+
 def lookup_id(df: DataFrame, column: str, dictionary: DataFrame, label: str, out: str) -> DataFrame:
     """Add ``out``, the dictionary id of ``column``; 0 when NULL or not in the dictionary."""
     ids = dictionary.select(F.col(label).alias("__label"), F.col("id").alias("__id"))
@@ -108,33 +116,33 @@ HUBS = {
 }
 
 
-def surrogate(hub: Hub, key: Column | str) -> Column:
-    return hash_key(key, hub.tag, F.lit(SOURCE_ID))
+def surrogate(hub: Hub, key: Column | str, source_id: int = SOURCE_ID) -> Column:
+    return hash_key(key, hub.tag, F.lit(source_id))
 
 
-def hub_rows(hub: Hub, keys: DataFrame) -> DataFrame:
+def hub_rows(hub: Hub, keys: DataFrame, source_id: int = SOURCE_ID) -> DataFrame:
     """One row per distinct non-NULL business key in the single column of ``keys``."""
     k = F.col(keys.columns[0])
     distinct = keys.select(k.cast("string").alias(hub.key)).filter(F.col(hub.key).isNotNull()).distinct()
-    return distinct.select(surrogate(hub, hub.key).alias(hub.sk), hub.key,
-                           F.lit(SOURCE_ID).cast("int").alias("source_id"))
+    return distinct.select(surrogate(hub, hub.key, source_id).alias(hub.sk), hub.key,
+                           F.lit(source_id).cast("int").alias("source_id"))
 
 
-def hub_hosts(listings: DataFrame) -> DataFrame:
-    return hub_rows(HUBS["hub_hosts"], listings.select("host_id"))
+def hub_hosts(listings: DataFrame, source_id: int = SOURCE_ID) -> DataFrame:
+    return hub_rows(HUBS["hub_hosts"], listings.select("host_id"), source_id)
 
 
-def hub_listings(listings: DataFrame, reviews: DataFrame) -> DataFrame:
+def hub_listings(listings: DataFrame, reviews: DataFrame, source_id: int = SOURCE_ID) -> DataFrame:
     keys = listings.select(F.col("id").alias("k")).unionByName(reviews.select(F.col("listing_id").alias("k")))
-    return hub_rows(HUBS["hub_listings"], keys)
+    return hub_rows(HUBS["hub_listings"], keys, source_id)
 
 
-def hub_reviews(reviews: DataFrame) -> DataFrame:
-    return hub_rows(HUBS["hub_reviews"], reviews.select("id"))
+def hub_reviews(reviews: DataFrame, source_id: int = SOURCE_ID) -> DataFrame:
+    return hub_rows(HUBS["hub_reviews"], reviews.select("id"), source_id)
 
 
-def hub_users(reviews: DataFrame) -> DataFrame:
-    return hub_rows(HUBS["hub_users"], reviews.select("user_id"))
+def hub_users(reviews: DataFrame, source_id: int = SOURCE_ID) -> DataFrame:
+    return hub_rows(HUBS["hub_users"], reviews.select("user_id"), source_id)
 
 
 # ---------------------------------------------------------------- links
@@ -144,29 +152,29 @@ def _midnight(c: str) -> Column:
 
 
 def link_rows(pairs: DataFrame, left: Hub, left_key: str, right: Hub, right_key: str,
-              time: Column, layer: str = PROCESSED) -> DataFrame:
+              time: Column, layer: str = PROCESSED, source_id: int = SOURCE_ID) -> DataFrame:
     """One row per distinct ``(left key, right key, time)`` with both keys present."""
     distinct = (pairs.select(F.col(left_key).alias("__l"), F.col(right_key).alias("__r"), time.alias(VALID_FROM))
                 .filter(F.col("__l").isNotNull() & F.col("__r").isNotNull()).distinct())
+    one, other = surrogate(left, "__l", source_id), surrogate(right, "__r", source_id)
     return distinct.select(
-        hash_key(surrogate(left, "__l"), " link ", surrogate(right, "__r")).alias("link_id"),
-        surrogate(left, "__l").alias(left.sk), surrogate(right, "__r").alias(right.sk),
+        hash_key(one, " link ", other).alias("link_id"), one.alias(left.sk), other.alias(right.sk),
         VALID_FROM, F.lit(None).cast("timestamp").alias(VALID_TO), F.lit(layer).alias(LAYER))
 
 
-def link_host_listing(listings: DataFrame, layer: str = PROCESSED) -> DataFrame:
+def link_host_listing(listings: DataFrame, layer: str = PROCESSED, source_id: int = SOURCE_ID) -> DataFrame:
     return link_rows(listings, HUBS["hub_hosts"], "host_id", HUBS["hub_listings"], "id",
-                     F.col("valid_as_of"), layer)
+                     F.col("valid_as_of"), layer, source_id)
 
 
-def link_review_listing(reviews: DataFrame, layer: str = PROCESSED) -> DataFrame:
+def link_review_listing(reviews: DataFrame, layer: str = PROCESSED, source_id: int = SOURCE_ID) -> DataFrame:
     return link_rows(reviews, HUBS["hub_reviews"], "id", HUBS["hub_listings"], "listing_id",
-                     _midnight("review_date"), layer)
+                     _midnight("review_date"), layer, source_id)
 
 
-def link_review_user(reviews: DataFrame, layer: str = PROCESSED) -> DataFrame:
+def link_review_user(reviews: DataFrame, layer: str = PROCESSED, source_id: int = SOURCE_ID) -> DataFrame:
     return link_rows(reviews, HUBS["hub_reviews"], "id", HUBS["hub_users"], "user_id",
-                     _midnight("review_date"), layer)
+                     _midnight("review_date"), layer, source_id)
 
 
 # ---------------------------------------------------------------- satellites
@@ -179,38 +187,41 @@ def _smallest_nulls_last(cols: list[str]) -> Column:
 
 
 def sat_rows(rows: DataFrame, hub: Hub, key: str, sat_tag: str, time: Column, attrs: list[str],
-             layer: str = PROCESSED) -> DataFrame:
+             layer: str = PROCESSED, source_id: int = SOURCE_ID) -> DataFrame:
     """One row per ``(key, time)`` with a non-NULL key: the smallest attributes, NULLs last."""
     keyed = rows.filter(F.col(key).isNotNull()).withColumn(VALID_FROM, time)
     best = keyed.groupBy(key, VALID_FROM).agg(_smallest_nulls_last(attrs))
-    sk = surrogate(hub, key)
+    sk = surrogate(hub, key, source_id)
     return best.select(
         hash_key(sk, " sat ", F.lit(sat_tag)).alias("sat_id"), sk.alias(hub.sk),
         *[F.col(f"__best.{c}").alias(c) for c in attrs],
         VALID_FROM, F.lit(None).cast("timestamp").alias(VALID_TO), F.lit(layer).alias(LAYER))
 
 
-def sat_hosts(listings: DataFrame, response_times: DataFrame, layer: str = PROCESSED) -> DataFrame:
+def sat_hosts(listings: DataFrame, response_times: DataFrame, layer: str = PROCESSED,
+              source_id: int = SOURCE_ID) -> DataFrame:
     rows = lookup_id(listings, "host_response_time", response_times, "host_response_time", "response_time_id")
     return sat_rows(rows, HUBS["hub_hosts"], "host_id", " host ", F.col("valid_as_of"),
-                    ["host_url", "host_name", "response_time_id"], layer)
+                    ["host_url", "host_name", "response_time_id"], layer, source_id)
 
 
-def sat_listings(listings: DataFrame, locations: DataFrame, layer: str = PROCESSED) -> DataFrame:
+def sat_listings(listings: DataFrame, locations: DataFrame, layer: str = PROCESSED,
+                 source_id: int = SOURCE_ID) -> DataFrame:
     rows = lookup_id(listings, "neighbourhood", locations, "location_name", "location_id")
     return sat_rows(rows, HUBS["hub_listings"], "id", " listing ", F.col("valid_as_of"),
-                    ["listing_url", "name", "location_id"], layer)
+                    ["listing_url", "name", "location_id"], layer, source_id)
 
 
-def sat_users(reviews: DataFrame, countries: DataFrame, layer: str = PROCESSED) -> DataFrame:
+def sat_users(reviews: DataFrame, countries: DataFrame, layer: str = PROCESSED,
+              source_id: int = SOURCE_ID) -> DataFrame:
     rows = lookup_id(reviews, "user_country", countries, "country", "country_id")
     return sat_rows(rows, HUBS["hub_users"], "user_id", " user ", _midnight("review_date"),
-                    ["user_name", "country_id"], layer)
+                    ["user_name", "country_id"], layer, source_id)
 
 
-def sat_reviews(reviews: DataFrame, layer: str = PROCESSED) -> DataFrame:
+def sat_reviews(reviews: DataFrame, layer: str = PROCESSED, source_id: int = SOURCE_ID) -> DataFrame:
     return sat_rows(reviews, HUBS["hub_reviews"], "id", " review ", _midnight("review_date"),
-                    ["review_date", "comments"], layer)
+                    ["review_date", "comments"], layer, source_id)
 
 
 # ---------------------------------------------------------------- promotion
@@ -262,13 +273,18 @@ def load_reference_tables(spark: SparkSession, listings: DataFrame, reviews: Dat
     root = root or vault_root(spark, database)
     create_database(spark, database)
     publish_table(spark, source_systems(spark), f"{database}.ref_source_systems", root)
+    number_labels(spark, listings, reviews, database, root)
+    return table_row_counts(spark, {t: f"{database}.{t}" for t in REF_TABLES})
+
+
+def number_labels(spark: SparkSession, listings: DataFrame, reviews: DataFrame, database: str, root: str) -> None:
+    """Write the four dictionaries, or add the labels that they lack."""
     sources = {"listings": listings, "reviews": reviews}
     for d in DICTIONARIES:
         name = f"{database}.{d.table}"
         existing = spark.table(name) if table_exists(spark, name) else None
         built = build_dictionary(sources[d.extract], d, existing).checkpoint(eager=True)
         publish_table(spark, built, name, root)
-    return table_row_counts(spark, {t: f"{database}.{t}" for t in REF_TABLES})
 
 
 def reference(spark: SparkSession, database: str, table: str) -> DataFrame:
@@ -276,22 +292,22 @@ def reference(spark: SparkSession, database: str, table: str) -> DataFrame:
 
 
 def vault_tables(spark: SparkSession, listings: DataFrame, reviews: DataFrame, database: str,
-                 layer: str = PROCESSED) -> dict[str, DataFrame]:
+                 layer: str = PROCESSED, source_id: int = SOURCE_ID) -> dict[str, DataFrame]:
     """Every hub, link and satellite over the given rows, in load order."""
     def ref(t: str) -> DataFrame:
         return reference(spark, database, t)
     return {
-        "hub_hosts": hub_hosts(listings),
-        "hub_listings": hub_listings(listings, reviews),
-        "hub_reviews": hub_reviews(reviews),
-        "hub_users": hub_users(reviews),
-        "link_host_listing": link_host_listing(listings, layer),
-        "link_review_listing": link_review_listing(reviews, layer),
-        "link_review_user": link_review_user(reviews, layer),
-        "sat_hosts": sat_hosts(listings, ref("ref_response_times"), layer),
-        "sat_listings": sat_listings(listings, ref("ref_listing_locations"), layer),
-        "sat_users": sat_users(reviews, ref("ref_countries"), layer),
-        "sat_reviews": sat_reviews(reviews, layer),
+        "hub_hosts": hub_hosts(listings, source_id),
+        "hub_listings": hub_listings(listings, reviews, source_id),
+        "hub_reviews": hub_reviews(reviews, source_id),
+        "hub_users": hub_users(reviews, source_id),
+        "link_host_listing": link_host_listing(listings, layer, source_id),
+        "link_review_listing": link_review_listing(reviews, layer, source_id),
+        "link_review_user": link_review_user(reviews, layer, source_id),
+        "sat_hosts": sat_hosts(listings, ref("ref_response_times"), layer, source_id),
+        "sat_listings": sat_listings(listings, ref("ref_listing_locations"), layer, source_id),
+        "sat_users": sat_users(reviews, ref("ref_countries"), layer, source_id),
+        "sat_reviews": sat_reviews(reviews, layer, source_id),
     }
 
 

@@ -49,23 +49,17 @@ def scan_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True,
     return reader.csv(path)
 
 
-def scan_csv_like(spark: SparkSession, path: str, template: DataFrame) -> DataFrame:
-    """Headerless CSV increment read with the schema of an earlier full extract."""
-    return (spark.read.schema(template.schema).option("multiLine", True)
-            .option("escape", '"').csv(path))
-
-
-def scan_matching_files(spark: SparkSession, folder: str, glob: str,
-                        schema: StructType | None = None, fmt: str = "parquet",
-                        with_source: bool = False) -> DataFrame:
-    """All files directly in ``folder`` whose names match ``glob``, as one scan."""
-    reader = spark.read.format(fmt).option("pathGlobFilter", glob).option("recursiveFileLookup", False)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.load(folder)
-    if with_source:
-        df = df.withColumn("source_file", F.col("_metadata.file_path"))
-    return df
+def scan_delivery(spark: SparkSession, folder: str, glob: str, schema: StructType | str, null_value: str = "\\N") -> DataFrame:
+    """Headerless CSV files in ``folder`` whose names match ``glob``, bound to ``schema`` by position.
+
+    The schema is that of the full extract that the delivery continues. Quoted fields may
+    hold commas, doubled quotes and line breaks; ``null_value`` marks nulls, so empty text
+    stays empty. A row with another number of fields, or a value that its column cannot
+    hold, fails the read.
+    """
+    return (spark.read.schema(schema).option("pathGlobFilter", glob).option("multiLine", True)
+            .option("quote", '"').option("escape", '"').option("nullValue", null_value)
+            .option("columnPruning", False).option("mode", "FAILFAST").csv(folder))
 
 
 def csv_to_parquet(spark: SparkSession, src: str, dst: str, compression: str = "snappy",
