@@ -9,8 +9,8 @@ Scale notes
   map-side, so a name repeated a million times is as cheap as any other.
 * Seeded draws number rows with the distributed two-phase :func:`number_rows`.
 * Team-level arrays hold at most ``size`` members (a parameter), so collecting a team
-  into one array is bounded. Group-stage pairs grow with the square of the group size;
-  raise ``groups`` with the input so that groups stay small.
+  into one array is bounded. Standings count wins without pairing teams; only the list of
+  all matches grows with the square of the group size.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from brickyard.functions import clamp_non_negative, seeded_digest
 from brickyard.operators.cleaning import lowercase_columns
+from brickyard.operators.dominance import majority_wins
 from brickyard.operators.joins import pairs_within_group
 from brickyard.operators.numbering import seeded_positions
 from brickyard.operators.ranking import desc_flag, pick_first
@@ -163,11 +164,15 @@ def group_matches(strength: DataFrame, groups: DataFrame) -> DataFrame:
                          F.col("b_team_id").alias("team_b"), "points_a", "points_b", "winner")
 
 
-def group_standings(matches: DataFrame, groups: DataFrame) -> DataFrame:
-    """Wins per drawn team, zero included."""
-    wins = matches.groupBy(F.col("winner").alias("team_id")).agg(F.count(F.lit(1)).alias("wins"))
-    return (groups.join(wins, "team_id", "left")
-            .select("team_id", "group_id", F.coalesce("wins", F.lit(0)).cast("bigint").alias("wins")))
+def group_standings(strength: DataFrame, groups: DataFrame) -> DataFrame:
+    """Wins per drawn team, zero included; equal to counting :func:`group_matches`, without playing them.
+
+    On each criterion the teams of a group stand in one order: value, then the tie-breaks,
+    then the lower id. A team wins a match if it is ahead on two criteria.
+    """
+    orders = [[-F.col(c), -F.col("peak_human_count"), -F.col("good_count")] for c in _CRITERIA]
+    return (majority_wins(strength.join(groups, "team_id"), "group_id", "team_id", orders)
+            .select("team_id", "group_id", "wins"))
 
 
 def group_winners(standings: DataFrame, strength: DataFrame) -> DataFrame:
@@ -217,7 +222,7 @@ def hero_tournament(heroes_raw: DataFrame, seed: int = SEED, size: int = TEAM_SI
     teams = draw_teams(heroes, seed, size)
     strength = settled_strength(heroes, teams)
     drawn = draw_groups(teams, seed, groups)
-    standings = group_standings(group_matches(strength, drawn), drawn)
+    standings = group_standings(strength, drawn)
     playoff = seeded_playoff(group_winners(standings, strength), strength, groups)
     final_round = int(math.log2(groups))
     champion = playoff.filter(F.col("round") == final_round).select(F.col("winner").alias("team_id"))
@@ -269,19 +274,19 @@ def group_matches_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def group_standings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     heroes, teams = _stage(spark, base_dir)
     drawn = draw_groups(teams)
-    return group_standings(group_matches(team_strength(heroes, teams), drawn), drawn)
+    return group_standings(settled_strength(heroes, teams), drawn)
 
 
 def group_winners_job(spark: SparkSession, base_dir: str) -> DataFrame:
     heroes, teams = _stage(spark, base_dir)
     strength, drawn = settled_strength(heroes, teams), draw_groups(teams)
-    return group_winners(group_standings(group_matches(strength, drawn), drawn), strength)
+    return group_winners(group_standings(strength, drawn), strength)
 
 
 def seeded_playoff_job(spark: SparkSession, base_dir: str) -> DataFrame:
     heroes, teams = _stage(spark, base_dir)
     strength, drawn = settled_strength(heroes, teams), draw_groups(teams)
-    winners = group_winners(group_standings(group_matches(strength, drawn), drawn), strength)
+    winners = group_winners(group_standings(strength, drawn), strength)
     return seeded_playoff(winners, strength)
 
 
