@@ -8,7 +8,6 @@ current end. All of them share :mod:`brickyard.operators.scd2`.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -181,9 +180,8 @@ def staff_history_merge_days_job(spark: SparkSession, base_dir: str, cut: dt.dat
 
 
 def staff_history_daily_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily load into a history table of its own per input folder, so reruns reuse it."""
-    tag = hashlib.sha256(base_dir.encode()).hexdigest()[:12]
-    return staff_history_daily_load(spark, _staff(spark, base_dir), table=f"staff_{tag}.history")
+    """Load all days into a new history table."""
+    return staff_history_daily_load(spark, _staff(spark, base_dir), table=f"staff.history_{uuid.uuid4().hex[:12]}")
 
 
 def staff_current_end_job(spark: SparkSession, base_dir: str) -> DataFrame:

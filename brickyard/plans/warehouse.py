@@ -220,6 +220,16 @@ def movie_load_rejects(viewers: DataFrame, movies: DataFrame, ratings: DataFrame
 WAREHOUSE_TABLES = ["users", "ratings", "genres", "movies", "tags", "tags_raw"]
 
 
+def publish_users(spark: SparkSession, viewers: DataFrame, database: str = "movie_warehouse",
+                  root: str | None = None) -> DataFrame:
+    """Replace the ``users`` table, partitioned by country and registration year, and read it back."""
+    root = root or f"{checkpoint_root(spark)}/brickyard/tables/{database}"
+    create_database(spark, database)
+    users = curate_viewers(viewers)
+    publish_table(spark, users, f"{database}.users", root, partition_by=["country", "registration_year"])
+    return spark.table(f"{database}.users").select(*users.columns)
+
+
 def load_movie_warehouse(spark: SparkSession, base_dir: str, database: str = "movie_warehouse",
                          root: str | None = None) -> DataFrame:
     """Read the four extracts, curate them and replace the six warehouse tables.
@@ -234,8 +244,7 @@ def load_movie_warehouse(spark: SparkSession, base_dir: str, database: str = "mo
     movies = read_extract(spark, base_dir, "movies")
     ratings = read_extract(spark, base_dir, "ratings")
     tags = read_extract(spark, base_dir, "movie_tags")
-    publish_table(spark, curate_viewers(viewers), f"{database}.users", root,
-                  partition_by=["country", "registration_year"])
+    publish_users(spark, viewers, database, root)
     publish_table(spark, curate_ratings(ratings), f"{database}.ratings", root)
     publish_table(spark, genre_dictionary(movies), f"{database}.genres", root)
     genres = spark.table(f"{database}.genres")
@@ -252,7 +261,7 @@ def _titles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def curate_viewers_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return curate_viewers(read_extract(spark, base_dir, "viewers"))
+    return publish_users(spark, read_extract(spark, base_dir, "viewers"))
 
 
 def curate_ratings_job(spark: SparkSession, base_dir: str) -> DataFrame:

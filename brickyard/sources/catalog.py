@@ -2,10 +2,11 @@
 
 Plain Parquet has no transactions, and Spark refuses to overwrite a folder it is
 reading. Tables are therefore replaced by writing the new content to a fresh version
-folder and then pointing the catalog entry at it (``ALTER TABLE ... SET LOCATION``).
-Readers see either the old or the new table, never a half-written one, and a failed
-write leaves the table as it was. Old version folders are left for the storage's own
-retention policy.
+folder and then pointing the catalog entry at it (``ALTER TABLE ... SET LOCATION``), or,
+where partitions change too, by pointing a view at a new entry. Rows are appended as a
+partition that one catalog change shows. Readers see either the old or the new table,
+never a half-written one, and a failed write leaves the table as it was. Old folders are
+left for the storage's own retention policy.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 def create_database(spark: SparkSession, name: str) -> None:
@@ -35,8 +36,9 @@ def publish_table(spark: SparkSession, df: DataFrame, table: str, root: str,
 
     ``table`` is ``db.name``; the data goes to ``<root>/<name>/<version>``. Columns keep
     the DataFrame's names and types. ``partition_by`` lays the files out by copies of those
-    columns, named ``by_<column>``; the columns themselves stay in the files, as folder
-    names cannot hold an empty text. Returns the version folder.
+    columns, named ``by_<column>``; the columns themselves stay in the files. A null has a
+    partition of its own, apart from empty text. A partitioned table is a view over one of
+    two catalog entries, which take turns. Returns the version folder.
     """
     name = table.split(".")[-1]
     location = f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
@@ -49,18 +51,35 @@ def publish_table(spark: SparkSession, df: DataFrame, table: str, root: str,
         spark.catalog.refreshTable(table)
         return location
     keys = [f"by_{c}" for c in partition_by]
-    laid_out = df.withColumns({k: F.col(c) for k, c in zip(keys, partition_by)})
+    laid_out = df.withColumns({k: _folder_value(df, c) for k, c in zip(keys, partition_by)})
     # Rebalancing splits a large partition over several tasks by its size.
     laid_out.hint("rebalance", *keys).write.mode("errorifexists").partitionBy(*keys).parquet(location)
-    # A new entry, as the old one lists partitions that the new version may lack. The data
-    # of the old version stays: the table does not own its folder.
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({_ddl_columns(laid_out)}) USING parquet "
+    entry = f"{table}_{1 - _shown_entry(spark, table)}"
+    # The entry that no reader sees: its data stays, as the table does not own its folder.
+    spark.sql(f"DROP TABLE IF EXISTS {entry}")
+    spark.sql(f"CREATE TABLE {entry} ({_ddl_columns(laid_out)}) USING parquet "
               f"PARTITIONED BY ({', '.join(keys)}) LOCATION '{location}'")
-    spark.catalog.recoverPartitions(table)
+    spark.catalog.recoverPartitions(entry)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} TBLPROPERTIES ('shown_entry' = '{entry[-1]}') AS SELECT * FROM {entry}")
     return location
 
 
+def _folder_value(df: DataFrame, column: str) -> Column:
+    """The value that names a row's partition folder: text of nothing but ``=`` gets one more.
+
+    Spark puts empty text where nulls are.
+    """
+    if df.schema[column].dataType != StringType():
+        return F.col(column)
+    return F.when(F.col(column).rlike("^=*$"), F.concat(F.lit("="), column)).otherwise(F.col(column))
+
+
+def _shown_entry(spark: SparkSession, view: str) -> int:
+    if not table_exists(spark, view):
+        return 1
+    return int(spark.sql(f"SHOW TBLPROPERTIES {view}").where("key = 'shown_entry'").first().value)
+
+
 def ensure_table(spark: SparkSession, table: str, schema_ddl: str, root: str) -> None:
     """Create an empty Parquet table with the declared columns if it does not exist."""
     if table_exists(spark, table):
@@ -88,6 +107,16 @@ def add_partition(spark: SparkSession, table: str, part: str, value: str, locati
     spark.catalog.refreshTable(table)
 
 
+def append_partition(df: DataFrame, table: str, part: str, value: str, root: str) -> None:
+    """Write ``df`` to a folder of its own and show it as the partition ``value`` of ``table``.
+
+    A write that breaks off shows nothing. Appending the same ``value`` again replaces its rows.
+    """
+    location = f"{root.rstrip('/')}/{table.split('.')[-1]}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(location)
+    add_partition(df.sparkSession, table, part, value, location)
+
+
 def append_table(df: DataFrame, table: str) -> None:
     """Append rows to an existing table, matching columns by name."""
     spark = df.sparkSession

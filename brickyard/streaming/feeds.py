@@ -5,29 +5,28 @@ names matching the feed's pattern), unions the feeds and appends to a Parquet st
 folder through the file sink. The sink's commit log and the checkpoint's file log make
 each file land exactly once across stops and restarts.
 
-De-duplication runs as a streaming aggregation over the staging folder, keyed by uid,
-keeping the row with the earliest ``emitted_at`` (no watermark by default, so a row
-hours late is still compared with all history). In update mode each micro-batch emits
-only the uids it touched; ``foreachBatch`` merges them into the de-duplicated table,
-which is partitioned by a hash bucket of the uid so that a batch rewrites only the
-buckets it touches. A replayed batch reproduces the same rows from the restored state
-and rewrites the same buckets with the same content, so replays add nothing.
-
-After each merge the per-type report is recomputed from the de-duplicated table (a
-table of distinct creatures, far smaller than the raw feed) and published as a new
-table version, so readers always see a whole report.
+De-duplication is a streaming aggregation over the staging folder: the state store keeps
+each uid's earliest row, without a watermark, so a row hours late is still compared with
+all history. A micro-batch passes on only rows that are new or earlier than the one known.
+They become one partition of the de-duplicated table, shown by a single catalog change; a
+replayed micro-batch replaces its own partition.
+
+The per-type report is recomputed from the de-duplicated table (about one row per distinct
+creature, far smaller than the raw feed) and published as a new table version, so readers
+always see a whole report.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brickyard.plans.creatures import creature_type_report, dedup_creatures, earliest_per_uid
+from brickyard.plans.creatures import DEDUP_COLUMNS, UID, creature_type_report, dedup_creatures, earliest_row
 from brickyard.session import checkpoint_root
-from brickyard.sources.catalog import create_database, publish_table
+from brickyard.sources.catalog import (
+    append_partition, create_database, create_partitioned_table, publish_table, table_exists)
 from brickyard.sources.extracts import extract_schema
 
 
@@ -73,54 +72,56 @@ def read_staging(spark: SparkSession, staging_path: str) -> DataFrame:
     return spark.read.schema(extract_schema("creature_feed")).parquet(staging_path)
 
 
-def append_earliest(batch: DataFrame, dedup_path: str) -> None:
-    """Append each uid's earliest row of a batch.
-
-    The table only grows, and readers reduce it by uid. A batch that is written again
-    after a failure repeats rows that the reduction drops, so none is lost or doubled.
-    """
-    earliest_per_uid(batch).write.mode("append").parquet(dedup_path)
-
-
-def read_dedup(spark: SparkSession, dedup_path: str) -> DataFrame:
+def read_dedup(spark: SparkSession, table: str) -> DataFrame:
     """The de-duplicated creature table: the earliest row per uid, uid dropped."""
-    return dedup_creatures(spark.read.schema(extract_schema("creature_feed")).parquet(dedup_path))
+    return dedup_creatures(spark.table(table))
+
 
+def earliest_so_far(staged: DataFrame) -> DataFrame:
+    """Rows of a stream that are new for their uid or earlier than the one known.
 
-def compact_dedup(spark: SparkSession, dedup_path: str, new_path: str) -> None:
-    """Write one row per uid to ``new_path``, from where the next run can go on."""
-    earliest_per_uid(spark.read.schema(extract_schema("creature_feed")).parquet(dedup_path)).write.parquet(new_path)
+    The state remembers which micro-batch brought a uid's earliest row; equal rows count
+    for the first. For output mode ``update``.
+    """
+    # Within a stream this is the time of the micro-batch, the same if it is replayed.
+    arrival = F.current_timestamp()
+    best = staged.withColumn("arrival", arrival).groupBy(UID).agg(earliest_row("arrival").alias("best"))
+    return best.where(F.col("best.arrival") == arrival).select(UID, *[f"best.{c}" for c in DEDUP_COLUMNS])
 
 
-def dedup_stream(spark: SparkSession, staging_path: str, dedup_path: str, checkpoint: str,
-                 report_table: str | None = None, report_root: str | None = None,
+def dedup_stream(spark: SparkSession, staging_path: str, table: str, checkpoint: str,
+                 report_table: str | None = None, root: str | None = None,
                  max_files_per_trigger: int | None = None,
                  wait: bool = True) -> StreamingQuery:
     """Keep the de-duplicated table (and optionally the report table) current.
 
-    Processes everything staged so far and stops; the checkpoint keeps the staging files
-    already read, so the next run continues from there. No state is held per uid.
+    Processes everything staged so far and stops. The checkpoint keeps the staging files
+    already read and the earliest row of every uid, so the next run continues from there;
+    a table belongs to one checkpoint. Tables are stored under ``root``.
     """
     reader = spark.readStream.schema(extract_schema("creature_feed"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    staged = reader.parquet(staging_path)
+    news = earliest_so_far(reader.parquet(staging_path))
+    database = table.split(".")[0]
+    root = root or f"{checkpoint_root(spark)}/brickyard/tables/{database}"
+    create_database(spark, database)
+    if not table_exists(spark, table):
+        create_partitioned_table(spark, table, news.schema, "batch", root)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        append_earliest(batch, dedup_path)
+        append_partition(batch, table, "batch", str(batch_id), root)
         if report_table:
-            refresh_report(spark, dedup_path, report_table, report_root)
+            refresh_report(spark, table, report_table, root)
 
-    query = (staged.writeStream.foreachBatch(each_batch)
+    query = (news.writeStream.outputMode("update").foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     if wait:
         query.awaitTermination()
     return query
 
 
-def refresh_report(spark: SparkSession, dedup_path: str, table: str, root: str | None = None) -> str:
+def refresh_report(spark: SparkSession, dedup_table: str, table: str, root: str) -> str:
     """Recompute the per-type report from the de-duplicated table and publish it whole."""
-    database = table.split(".")[0]
-    create_database(spark, database)
-    root = root or f"{checkpoint_root(spark)}/brickyard/tables/{database}"
-    return publish_table(spark, creature_type_report(read_dedup(spark, dedup_path)), table, root)
+    create_database(spark, table.split(".")[0])
+    return publish_table(spark, creature_type_report(read_dedup(spark, dedup_table)), table, root)

@@ -1,13 +1,14 @@
 """Hand-written cases: large ids, odd titles, many teams, replaced tables and repeated batches."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from brickyard.functions.text import clean_title, parse_int_text
 from brickyard.plans import catalogue, roster
 from brickyard.sources.catalog import create_database, publish_table
 from brickyard.streaming import feeds
-from tests.test_creatures import _creature
-from brickyard.sources.extracts import extract_schema
+from tests.test_creatures import _creature, _write_files
 
 
 def test_large_ids_and_titles_with_line_breaks(spark):
@@ -37,13 +38,47 @@ def test_partitioned_table_is_replaced_whole(spark, scratch):
         assert spark.table("edge_cases.users").count() == len(rows)
 
 
-def test_batch_written_twice_neither_loses_nor_doubles(spark, scratch):
-    path = f"{scratch}/dedup"
-    batches = [spark.createDataFrame([_creature(u, m) for u, m in rows], extract_schema("creature_feed"))
-               for rows in ([("a", 5), ("b", 1)], [("a", 3), ("c", 9), ("c", 8)])]
-    for batch in (batches[0], batches[1], batches[1], batches[0]):
-        feeds.append_earliest(batch, path)
-    rows = feeds.read_dedup(spark, path)
-    assert sorted((r.name, r.emitted_at.minute) for r in rows.collect()) == [("na", 3), ("nb", 1), ("nc", 8)]
-    feeds.compact_dedup(spark, path, f"{scratch}/compact")
-    assert feeds.read_dedup(spark, f"{scratch}/compact").exceptAll(rows).count() == 0
+def test_nulls_have_a_partition_of_their_own(spark, scratch):
+    create_database(spark, "edge_cases")
+    rows = [(None, 1), ("", 2), ("=", 3), ("AT", 4)]
+    publish_table(spark, spark.createDataFrame(rows, "country string, n int"), "edge_cases.places", scratch, partition_by=["country"])
+    table = spark.table("edge_cases.places")
+    assert sorted(tuple(r)[1:] for r in table.collect()) == [(1, None), (2, "="), (3, "=="), (4, "AT")]
+    assert {r.n: r.country for r in table.collect()} == {n: country for country, n in rows}
+
+
+def test_reader_of_a_partitioned_table_is_not_disturbed_by_a_load(spark, scratch):
+    create_database(spark, "edge_cases")
+    publish = lambda n: publish_table(spark, spark.range(n), "edge_cases.numbers", scratch, partition_by=["id"])
+    publish(3)
+    reader = spark.table("edge_cases.numbers")
+    publish(5)
+    assert reader.count() == 3 and spark.table("edge_cases.numbers").count() == 5
+
+
+def test_stream_that_broke_off_neither_loses_nor_doubles(spark, scratch, monkeypatch):
+    staging, table = f"{scratch}/staging", "edge_cases.streamed"
+    write = feeds.append_partition
+
+    def deliver(*rows):
+        _write_files(spark, staging, [_creature(u, m) for u, m in rows])
+
+    def run():
+        feeds.dedup_stream(spark, staging, table, f"{scratch}/checkpoint", root=f"{scratch}/tables")
+
+    def break_off(*args):
+        write(*args)
+        raise OSError("made up for the test")
+
+    deliver(("a", 5), ("b", 1))
+    run()
+    deliver(("a", 3), ("b", 1), ("b", 2), ("c", 9), ("c", 8))
+    monkeypatch.setattr(feeds, "append_partition", break_off)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(feeds, "append_partition", write)
+    run()
+    # The second run knows all uids of the first one: it wrote only new and earlier rows.
+    rows = [(r.batch, r.name, r.emitted_at.minute) for r in spark.table(table).collect()]
+    assert sorted(rows) == [("0", "na", 5), ("0", "nb", 1), ("1", "na", 3), ("1", "nc", 8)]
+    assert sorted((r.name, r.emitted_at.minute) for r in feeds.read_dedup(spark, table).collect()) == [("na", 3), ("nb", 1), ("nc", 8)]

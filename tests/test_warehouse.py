@@ -43,3 +43,16 @@ def test_profile_keeps_movies_named_by_one_table_only(spark):
         2: (True, "Plain", None, [], 0, None, 0, None),
         8: (False, None, None, None, 0, None, 2, "a"),
         9: (False, None, None, None, 1, 2.0, 0, None)}
+
+
+def test_load_fills_all_six_tables(spark, odd_dir):
+    counts = {r.table_name: r.row_count for r in wh.movie_warehouse_load_job(spark, odd_dir).collect()}
+    assert counts == dict(duck_rows(odd_dir, wh.MOVIE_WAREHOUSE_LOAD_SQL)[1])
+    for table, sql in [("users", wh.CURATE_VIEWERS_SQL), ("ratings", wh.CURATE_RATINGS_SQL), ("genres", wh.GENRE_DICTIONARY_SQL),
+                       ("movies", wh.CURATE_MOVIES_SQL), ("tags", wh.CURATE_TAGS_SQL)]:
+        cols, want = duck_rows(odd_dir, sql)
+        assert_same_rows(spark_rows(spark.table(f"movie_warehouse.{table}").select(*cols))[1], want)
+    raw = spark.read.parquet(f"{odd_dir}/movie_tags.parquet")
+    assert spark.table("movie_warehouse.tags_raw").count() == raw.count()
+    years = spark.table("movie_warehouse.users").select("registration_year", "by_registration_year").distinct().collect()
+    assert all(year == folder for year, folder in years)
