@@ -65,5 +65,6 @@ def near_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def licenses_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Licence notices per document, with coverage and character ranges."""
-    return license_scan.scan_licenses(_read(spark, base_dir, "documents").select("doc_id", "text")).drop("text")
+    """Licence notices and whole licences per document, with coverage and character ranges."""
+    templates = license_scan.NOTICES | {f"{name} (text)": texts for name, texts in license_scan.read_license_texts().items()}
+    return license_scan.scan_licenses(_read(spark, base_dir, "documents").select("doc_id", "text"), templates).drop("text")

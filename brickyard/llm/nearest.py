@@ -49,6 +49,15 @@ def _rounded(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return small, scale, np.linalg.norm(rows, axis=1), np.linalg.norm(rows - small * scale[:, None], axis=1)
 
 
+def _whole_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Exact products of 8-bit rows: single precision holds the sums of 1024 dimensions, double precision their total."""
+    out = np.zeros((len(a), len(b)))
+    for at in range(0, a.shape[1], 1024):
+        part = slice(at, at + 1024)
+        out += a[:, part].astype(np.float32) @ b[:, part].astype(np.float32).T
+    return out
+
+
 def _few_copies(rows: np.ndarray, k: int) -> np.ndarray:
     """Of equal vectors, which come by ascending id, only the first k + 1 can matter."""
     _, group = np.unique(np.ascontiguousarray(rows).view(f"V{rows.dtype.itemsize * rows.shape[1]}").ravel(), return_inverse=True)
@@ -64,8 +73,7 @@ def _nearest_in_tile(q_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, rows: np
     ids, rows = ids[few], rows[few]
     small_q, scale_q, norm_q, lost_q = _rounded(q)
     small, scale, norm, lost = _rounded(rows)
-    # Sums of 8-bit products are whole numbers that single precision holds exactly.
-    product = (small_q.astype(np.float32) @ small.astype(np.float32).T).astype(np.float64) * scale_q[:, None] * scale
+    product = _whole_products(small_q, small) * scale_q[:, None] * scale
     error = (lost_q[:, None] * norm + (norm_q + lost_q)[:, None] * lost) * (1 + 1e-9) + 1e-12 * norm_q[:, None] * norm
     own = q_ids[:, None] == ids
     floor = np.where(own, -np.inf, product - error)

@@ -1,7 +1,7 @@
 import numpy as np
 
 from brickyard.llm import nearest
-from brickyard.llm.nearest import nearest_neighbours
+from brickyard.llm.nearest import _whole_products, nearest_neighbours
 
 
 def brute_force(queries, vectors, k):
@@ -41,3 +41,10 @@ def test_few_or_no_candidates(spark):
     assert got == [(1, 1, 2, 0.5), (1, 2, 2, 0.5)]
     assert nearest_neighbours(table.where("vec_id = 5"), table).count() == 0
     assert nearest_neighbours(table, table.where("vec_id = 5")).count() == 0
+
+
+def test_products_of_many_dimensions_are_exact():
+    a, b = (np.random.default_rng(seed).integers(-127, 128, (5, 4096)).astype(np.int8) for seed in (1, 2))
+    assert (_whole_products(a, b) == a.astype(np.int64) @ b.astype(np.int64).T).all()
+    most = np.full((1, 4097), 127, np.int8)
+    assert _whole_products(most, most)[0, 0] == 4097 * 127 * 127
