@@ -1,8 +1,8 @@
-"""Column-level cleaning: names, NULL defaults, exclusions and conditional updates."""
+"""Column-level cleaning: names and fingerprints."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from brickyard.functions import fingerprint
 
@@ -22,18 +22,3 @@ def add_fingerprint(df: DataFrame, except_cols: list[str], out_col: str = "conca
     """Keep ``except_cols`` and add one text fingerprint of all other columns."""
     rest = [c for c in df.columns if c not in except_cols]
     return df.select(*except_cols, fingerprint(rest).alias(out_col))
-
-
-def fill_nulls(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
-    """Replace NULLs column by column."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
-def exclude_values(df: DataFrame, col: str, values: list) -> DataFrame:
-    """Drop rows whose ``col`` is one of ``values``; NULLs stay."""
-    return df.filter(F.col(col).isNull() | ~F.col(col).isin(values))
-
-
-def update_where(df: DataFrame, predicate: Column, values: dict[str, Column]) -> DataFrame:
-    """Set columns on rows matching ``predicate``; other rows keep their values."""
-    return df.withColumns({c: F.when(predicate, v).otherwise(F.col(c)) for c, v in values.items()})

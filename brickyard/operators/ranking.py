@@ -51,9 +51,3 @@ def rank_in_group(df: DataFrame, keys: list[str], order: list[Column], rank_col:
 def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each group; Spark plans this with a per-group limit."""
     return rank_in_group(df, keys, order, "__rank").filter(F.col("__rank") <= k).drop("__rank")
-
-
-def top_k_mean(df: DataFrame, keys: list[str], value: str, k: int, out_col: str) -> DataFrame:
-    """Mean of the ``k`` largest values of ``value`` in each group."""
-    top = top_k_per_group(df, keys, [F.col(value).desc_nulls_last()], k)
-    return top.groupBy(*keys).agg(F.avg(value).alias(out_col))

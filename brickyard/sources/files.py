@@ -7,46 +7,10 @@ glob filter, never one scan per file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-
-def scan_delimited(spark: SparkSession, path: str, schema: StructType | str,
-                   sep: str = ",") -> DataFrame:
-    """Headerless delimited text, no quote handling, bound to ``schema`` by position.
-
-    This is the shape of a plain text staging table: every line is split on ``sep``.
-    """
-    return (spark.read.schema(schema).option("sep", sep).option("quote", "\u0000")
-            .option("mode", "PERMISSIVE").csv(path))
-
-
-def scan_csv_header(spark: SparkSession, path: str, multi_line: bool = True,
-                    null_value: str | None = None) -> DataFrame:
-    """Header-named CSV with every column read as text.
-
-    ``multi_line`` lets quoted fields hold line breaks; quotes inside fields are doubled.
-    """
-    reader = (spark.read.option("header", True).option("multiLine", multi_line)
-              .option("escape", '"').option("quote", '"'))
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    return reader.csv(path)
-
-
-def scan_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True,
-                      sample_ratio: float = 1.0, null_value: str | None = None) -> DataFrame:
-    """Header-named CSV with column types inferred from the values.
-
-    With the default ``null_value`` an empty field and empty text both read as NULL;
-    extracts that mark NULL with a token of their own (``\\N``) keep empty text.
-    """
-    reader = (spark.read.option("header", True).option("inferSchema", True)
-              .option("samplingRatio", sample_ratio).option("multiLine", multi_line)
-              .option("escape", '"').option("quote", '"'))
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    return reader.csv(path)
+from brickyard.sources.quoted_csv import scan_quoted_csv
 
 
 def scan_delivery(spark: SparkSession, folder: str, glob: str, schema: StructType | str, null_value: str = "\\N") -> DataFrame:
@@ -69,26 +33,8 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str, compression: str = "
     Returns the written table read back. ``target_files`` bounds the number of output
     files; by default the scan's own split decides.
     """
-    df = scan_csv_inferred(spark, src, null_value=null_value)
+    df = scan_quoted_csv(spark, src, null_value=null_value)
     if target_files:
         df = df.repartition(target_files)
     df.write.mode("errorifexists").option("compression", compression).parquet(dst)
     return spark.read.parquet(dst)
-
-
-def append_parquet(df: DataFrame, path: str) -> None:
-    """Append files to a Parquet folder."""
-    df.write.mode("append").parquet(path)
-
-
-def write_partitioned(df: DataFrame, path: str, cols: list[str], spread: int = 1) -> None:
-    """Write a Parquet table partitioned by ``cols``; NULLs get their own partition.
-
-    Rows are first clustered by the partition columns (plus a ``spread``-way hash of the
-    row so a huge partition is written by several tasks) to avoid one small file per task
-    per partition.
-    """
-    keys = [F.col(c) for c in cols]
-    if spread > 1:
-        keys.append(F.pmod(F.xxhash64(*df.columns), F.lit(spread)))
-    df.repartition(*keys).write.mode("errorifexists").partitionBy(*cols).parquet(path)

@@ -1,0 +1,134 @@
+"""Read large CSV files whose quoted fields hold line breaks, each file with many tasks.
+
+Spark's CSV reader gives such a file to one task, as any line break may stand inside
+quotes. Here Spark's text scan cuts the file into parts. The quotes of each part are
+counted, and their running count tells which parts begin inside quotes. Every task then
+puts the records of its parts together; only those that a part's end cuts are shuffled.
+"""
+
+from __future__ import annotations
+
+import csv
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+
+_WHOLE, _BEGINS, _CONTINUES = 0, 1, 2
+_SCHEMA = "file string, part long, kind int, first boolean, record string"
+
+# Types that a column of text can turn out to be, in order, and what every value must look like.
+_TYPES = {"int": r"[+-]?\d{1,9}", "bigint": r"[+-]?\d{1,18}", "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
+          "date": r"\d{4}-\d\d-\d\d", "timestamp": r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?",
+          "boolean": "(?i)true|false"}
+
+
+class _Part:
+    """Puts the lines of one part of a file together to records."""
+
+    def __init__(self, file: str, part: int, inside: bool):
+        self.file, self.part, self.inside = file, part, inside
+        self.kind, self.held = _CONTINUES, []         # lines of a record that is not complete yet
+        self.first = part == 0
+
+    def _batch(self, kind: int, records: pa.Array) -> pa.RecordBatch:
+        n = len(records)
+        first = np.zeros(n, dtype=bool)
+        if n:
+            first[0], self.first = self.first, False
+        return pa.RecordBatch.from_arrays(
+            [pa.array([self.file] * n, pa.string()), pa.array(np.full(n, self.part)), pa.array(np.full(n, kind, dtype=np.int32)),
+             pa.array(first), records.cast(pa.string())], names=["file", "part", "kind", "first", "record"])
+
+    def add(self, lines: pa.Array) -> Iterator[pa.RecordBatch]:
+        quotes = np.cumsum(pc.count_substring(lines, '"').to_numpy(zero_copy_only=False)) + self.inside
+        before = np.append(int(self.inside), quotes[:-1])
+        starts, self.inside = np.flatnonzero(before % 2 == 0), bool(quotes[-1] % 2)
+        if not len(starts):
+            self.held += lines.to_pylist()
+            return
+        self.held += lines[:starts[0]].to_pylist()
+        yield from self.end(_WHOLE if self.kind == _BEGINS else self.kind)
+        if self.inside:
+            self.kind, self.held = _BEGINS, lines[starts[-1]:].to_pylist()
+        else:
+            starts = np.append(starts, len(lines))
+        ends = pa.array((starts - starts[0]).astype(np.int32))
+        yield self._batch(_WHOLE, pc.binary_join(pa.ListArray.from_arrays(ends, lines[starts[0]:starts[-1]]), "\n"))
+
+    def end(self, kind: int | None = None) -> Iterator[pa.RecordBatch]:
+        if self.held:
+            yield self._batch(self.kind if kind is None else kind, pa.array(["\n".join(self.held)]))
+        self.held = []
+
+
+def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    part = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        at, file = batch["part"].to_numpy(), batch["file"].dictionary_encode().indices.to_numpy()
+        cuts = np.flatnonzero((at[1:] != at[:-1]) | (file[1:] != file[:-1])) + 1
+        for begin, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            key = batch["file"][begin].as_py(), int(at[begin])
+            if part is None or (part.file, part.part) != key:
+                if part:
+                    yield from part.end()
+                part = _Part(*key, batch["inside"][begin].as_py())
+            yield from part.add(batch["value"].slice(begin, stop - begin))
+    if part:
+        yield from part.end()
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the files in ``path`` as ``record``, its text; ``first`` marks the first one of a file.
+
+    Line breaks inside quotes are kept, empty lines are passed over. One row per part of a
+    file, some bytes for each 128 MB, is broadcast.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"))
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (lines.groupBy("file", "part").agg(F.sum(quotes).alias("quotes"))
+             .select("file", "part", (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1).alias("inside")))
+    found = lines.join(F.broadcast(parts), ["file", "part"]).select("value", "file", "part", "inside").mapInArrow(_assemble, _SCHEMA)
+    # What is left of cut records: the end of one part, then the beginnings of those after it.
+    order = ["part", F.col("kind") == _BEGINS]
+    number = F.count_if(F.col("kind") == _BEGINS).over(Window.partitionBy("file").orderBy(*order))
+    cut = (found.where(F.col("kind") != _WHOLE).withColumn("number", number).groupBy("file", "number")
+           .agg(F.array_sort(F.collect_list(F.struct("part", (F.col("kind") == _BEGINS).alias("begins"), "record"))).alias("pieces"),
+                F.bool_or("first").alias("first"))
+           .select("first", F.array_join("pieces.record", "\n").alias("record")))
+    whole = found.where(F.col("kind") == _WHOLE).select("first", "record")
+    return whole.union(cut).select("first", F.regexp_replace("record", "\r\\z", "").alias("record")).where("record <> ''")
+
+
+def _fitting_types(rows: DataFrame) -> dict[str, str]:
+    """The first type per column that all its values have; text where none fits or there is no value."""
+    def fits(column: str, kind: str, shape: str) -> Column:
+        value = F.col(f"`{column}`")
+        return F.when(value.isNotNull(), value.rlike(f"^({shape})$") & value.try_cast(kind).isNotNull())
+
+    every = [F.bool_and(fits(c, kind, shape)).alias(f"{kind} {i}") for i, c in enumerate(rows.columns) for kind, shape in _TYPES.items()]
+    found = rows.agg(*every).first()
+    return {c: next((kind for kind in _TYPES if found[f"{kind} {i}"]), "string") for i, c in enumerate(rows.columns)}
+
+
+def scan_quoted_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    """CSV files with one header, every column in the first type that all its values fit.
+
+    Quotes inside fields are doubled. An empty field without quotes reads as null, and so
+    does ``null_value``. With it, ``""`` is empty text; without it, null too.
+    """
+    records = csv_records(spark, path)
+    header = records.where("first").select("record").first()
+    if header is None:
+        raise ValueError(f"no header in {path}")
+    names = next(csv.reader([header.record]))
+    schema = ", ".join("`" + name.replace("`", "``") + "` string" for name in names)
+    options = {"escape": '"', "multiLine": "true", "mode": "FAILFAST"} | ({} if null_value is None else {"nullValue": null_value})
+    rows = records.where("not first").select(F.from_csv("record", F.lit(schema), options).alias("row")).select("row.*")
+    return rows.select(*[F.col(f"`{c}`").cast(kind).alias(c) for c, kind in _fitting_types(rows).items()])

@@ -1,0 +1,41 @@
+"""CSV files cut into many parts, line breaks inside quotes included."""
+
+import csv
+import random
+
+import pytest
+
+from brickyard.sources.quoted_csv import csv_records, scan_quoted_csv
+
+
+@pytest.fixture()
+def small_parts(spark):
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    before = [spark.conf.get(n) for n in names]
+    for n in names:
+        spark.conf.set(n, "700")
+    yield
+    for n, value in zip(names, before):
+        spark.conf.set(n, value)
+
+
+def test_many_tasks_read_one_file(spark, tmp_path, small_parts):
+    draw = random.Random(5)
+    # Made-up texts; some are longer than a part of the file.
+    pieces = ["word", "\n", '"', ",", "\r\n", "é", " ", "\n\n", '""']
+    rows = [[str(i), "".join(draw.choices(pieces, k=draw.choice([0, 3, 20, 900]))), draw.choice(["2024-01-02", "\\N"]), str(i / 4)]
+            for i in range(300)]
+    for name, part in (("a.csv", rows[:200]), ("b.csv", rows[200:])):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as out:
+            csv.writer(out, quoting=csv.QUOTE_ALL).writerows([["id", "some text", "day", "share"], *part])
+    got = scan_quoted_csv(spark, str(tmp_path), null_value="\\N")
+    assert csv_records(spark, str(tmp_path)).rdd.getNumPartitions() > 20
+    assert [t for _, t in got.dtypes] == ["int", "string", "date", "double"]
+    want = [(int(i), text, None if day == "\\N" else day, float(share)) for i, text, day, share in rows]
+    assert sorted((r[0], r[1], r[2] and str(r[2]), r[3]) for r in got.collect()) == want
+
+
+def test_header_alone_gives_text_columns(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n")
+    got = scan_quoted_csv(spark, str(tmp_path))
+    assert got.dtypes == [("a", "string"), ("b", "string")] and got.count() == 0
