@@ -1,4 +1,4 @@
-"""Which movies share their fans: "viewers who liked this also liked".
+"""Which movies share their fans, and what a viewer may like next.
 
 Every viewer makes a pair of any two movies they like, so one who likes thousands makes
 millions. Pairs of ordinary viewers are counted first. From these each movie gets a
@@ -81,11 +81,38 @@ def similar_movies(ratings: DataFrame, min_rating: float = MIN_RATING, min_commo
     return ranked.select("movie_id", F.col("rank").cast("int").alias("rank"), "similar_movie_id", "common_fans", "similarity")
 
 
+def recommend_movies(ratings: DataFrame, similar: DataFrame, min_rating: float = MIN_RATING, k: int = PARTNERS) -> DataFrame:
+    """The first ``k`` movies for each viewer among those similar to what they like.
+
+    Every liked movie gives points to its similar ones, most to the first. Movies that the
+    viewer has rated in any way are left out. Equal points go by the smaller movie id.
+    ``because_of`` counts the liked movies that gave points.
+    """
+    # One row per movie carries its partners, so a viewer's likes are joined before they multiply.
+    partners = similar.groupBy("movie_id").agg(F.collect_list(F.struct(
+        F.col("similar_movie_id").alias("movie_id"), (PARTNERS + 1 - F.col("rank")).cast("bigint").alias("points"))).alias("partners"))
+    given = (fans(ratings, min_rating).join(partners, "movie_id").select("user_id", F.explode("partners").alias("given"))
+             .select("user_id", "given.*", F.lit(False).alias("rated")))
+    rated = ratings.select("user_id", "movie_id", F.lit(None).cast("bigint").alias("points"), F.lit(True).alias("rated"))
+    # Points and ratings meet in one aggregation instead of a join that leaves rated movies out.
+    totals = (given.unionByName(rated).groupBy("user_id", "movie_id")
+              .agg(F.sum("points").alias("points"), F.count("points").alias("because_of"), F.bool_or("rated").alias("rated"))
+              .where(~F.col("rated")))
+    ranked = rank_in_group(totals, ["user_id"], [F.desc("points"), F.col("movie_id")]).where(F.col("rank") <= k)
+    return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "points", "because_of")
+
+
 def similar_movies_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten similar movies for every movie in the ratings extract."""
     return similar_movies(read_extract(spark, base_dir, "ratings"))
 
 
+def recommend_movies_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten recommendations for every viewer in the ratings extract."""
+    ratings = read_extract(spark, base_dir, "ratings")
+    return recommend_movies(ratings, similar_movies(ratings))
+
+
 SIMILAR_MOVIES_SQL = f"""
 WITH fans AS (SELECT DISTINCT user_id, movie_id FROM ratings WHERE rating >= {MIN_RATING} AND NOT isnan(rating)),
 sizes AS (SELECT movie_id, count(*) AS n FROM fans GROUP BY movie_id),
@@ -97,3 +124,13 @@ scored AS (SELECT p.*, common_fans / (s.n + t.n - common_fans) AS similarity FRO
 SELECT movie_id, CAST(row_number() OVER best AS INT) AS rank, similar_movie_id, common_fans, similarity
 FROM scored WINDOW best AS (PARTITION BY movie_id ORDER BY similarity DESC, similar_movie_id)
 QUALIFY row_number() OVER best <= {PARTNERS}"""
+
+RECOMMEND_MOVIES_SQL = f"""
+WITH similar_movies AS ({SIMILAR_MOVIES_SQL}),
+likes AS (SELECT DISTINCT user_id, movie_id FROM ratings WHERE rating >= {MIN_RATING} AND NOT isnan(rating)),
+points AS (SELECT user_id, similar_movie_id AS movie_id, CAST(sum({PARTNERS + 1} - rank) AS BIGINT) AS points, count(*) AS because_of
+           FROM likes JOIN similar_movies USING (movie_id) GROUP BY ALL)
+SELECT user_id, CAST(row_number() OVER best AS INT) AS rank, movie_id, points, because_of
+FROM points ANTI JOIN ratings USING (user_id, movie_id)
+WINDOW best AS (PARTITION BY user_id ORDER BY points DESC, movie_id)
+QUALIFY row_number() OVER best <= {PARTNERS}"""

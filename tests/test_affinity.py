@@ -19,6 +19,15 @@ def test_job_matches_sql(spark, data_root, monkeypatch, scale, active):
     assert_same_rows(got, want)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_recommendations_match_sql(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    cols, got = spark_rows(affinity.recommend_movies_job(spark, base))
+    dcols, want = duck_rows(base, affinity.RECOMMEND_MOVIES_SQL)
+    assert cols == dcols and want
+    assert_same_rows(got, want)
+
+
 def test_viewer_who_likes_a_tenth_of_all_movies(spark, monkeypatch):
     monkeypatch.setattr(affinity, "ACTIVE_LIKES", 25)
     draw = random.Random(3)
