@@ -118,7 +118,8 @@ def _links(documents: DataFrame, sets: DataFrame, width: int, percent: int) -> D
 
 def _classify(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Per row its key, id, set size, class (null without words) and the class's smallest id."""
-    n_bands = math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** BAND))
+    apart = 1 - (percent / 100) ** BAND           # the chance that a pair at the threshold misses a band
+    n_bands = math.ceil(math.log(MISSED) / math.log(apart)) if apart > 0 else 1
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     schema = T.StructType([keyed.schema["doc_id"], *[T.StructField(c, T.LongType()) for c in ("row_key", "n_shingles", "set_id")],
                            T.StructField("bands", T.ArrayType(T.LongType()))])

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from brickyard.llm.columns import keep_columns
 from brickyard.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -171,7 +172,9 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
 
 
 def repeat_documents(documents: DataFrame, **options) -> DataFrame:
-    """The mix itself: every document as often as :func:`mix_sources` takes it."""
-    mixed = mix_sources(documents, **options)
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return mixed.where("copies > 0").select(*documents.columns, copies.alias("__copy")).drop("__copy")
+    """The mix itself: every document as often as :func:`mix_sources` takes it, with its columns as they are."""
+    def repeat(rows: DataFrame) -> DataFrame:
+        mixed = mix_sources(rows, **options).where("copies > 0")
+        return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+
+    return keep_columns(documents, repeat, used=("doc_id", "source", "text"))

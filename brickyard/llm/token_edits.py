@@ -5,6 +5,9 @@ lie in chunks, and a segment tree over the chunks holds the sums. An edit is fou
 descending the tree. Only the pre-tokens around it are split and encoded again, starting
 one context before the edit and ending where the new split meets an old boundary: from
 there on both splits are the same. Then the sums on the way to the root are updated.
+
+The two numbers of every pre-token are all that a tree is made of. They are stored beside
+the text as two arrays, so the next batch of edits starts from the tables of the last one.
 """
 
 from __future__ import annotations
@@ -13,46 +16,64 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from brickyard.llm.bpe import Encoder, encoder
 from brickyard.llm.words import slices
 
 EDIT = "struct<at:int,removed:int,inserted:string>"
+LEAVES = ["piece_chars", "piece_tokens"]
 CHUNK = 32                 # pre-tokens per leaf when a tree is built
 CONTEXT = 2                # characters after a pre-token that its end can depend on
 
 
 class TokenTree:
-    """Token counts of one text under edits."""
-
-    def __init__(self, text: str, coder: Encoder):
-        self.coder, self.encoded = coder, 0
-        self._build(coder.split(text))
-
-    def _count(self, pieces: list[str]) -> int:
-        """Tokens of some pre-tokens; an id takes four bytes."""
-        return len(b"".join(map(self.coder.__getitem__, pieces))) // 4
+    """Token counts of one text under edits; ``encoded`` counts the characters encoded for them.
 
-    def _build(self, pieces: list[str]) -> None:
-        self.chunks = [pieces[k:k + CHUNK] for k in range(0, len(pieces), CHUNK)] or [[]]
-        self.size = 1 << (len(self.chunks) - 1).bit_length()
-        self.chars, self.tokens = [0] * (2 * self.size), [0] * (2 * self.size)
-        for k, chunk in enumerate(self.chunks, self.size):
-            self.chars[k], self.tokens[k] = len("".join(chunk)), self._count(chunk)
-        for k in range(self.size - 1, 0, -1):
-            self._sum(k)
+    With ``leaves``, the characters and tokens of every pre-token of ``text``, nothing is
+    encoded to build the tree. Leaves that do not add up to the text are passed over.
+    """
 
-    def _sum(self, k: int) -> None:
-        self.chars[k] = self.chars[2 * k] + self.chars[2 * k + 1]
-        self.tokens[k] = self.tokens[2 * k] + self.tokens[2 * k + 1]
+    def __init__(self, text: str, coder: Encoder, leaves: tuple[np.ndarray, np.ndarray] | None = None):
+        self.coder, self.encoded = coder, 0
+        if leaves is None or len(leaves[0]) != len(leaves[1]) or leaves[0].sum() != len(text):
+            pieces = coder.split(text)
+            leaves = np.array(list(map(len, pieces)), np.int64), np.array(self._encode(pieces), np.int64)
+        self._build(text, *leaves)
+
+    def _encode(self, pieces: list[str]) -> list[int]:
+        """Tokens of each pre-token; an id takes four bytes."""
+        self.encoded += sum(map(len, pieces))
+        return [len(ids) >> 2 for ids in map(self.coder.__getitem__, pieces)]
+
+    def _build(self, text: str, sizes: np.ndarray, tokens: np.ndarray) -> None:
+        """Each chunk holds its text, and the characters and tokens of its pre-tokens."""
+        at = np.arange(0, len(sizes), CHUNK)
+        sums = [np.add.reduceat(x, at) if len(at) else np.zeros(1, np.int64) for x in (sizes, tokens)]
+        self.size = 1 << (len(sums[0]) - 1).bit_length()
+        self.chars, self.tokens = (self._add_up(x) for x in sums)
+        edges, sizes, tokens = [0, *np.cumsum(sums[0]).tolist()], sizes.tolist(), tokens.tolist()
+        self.chunks = [(text[a:b], sizes[k:k + CHUNK], tokens[k:k + CHUNK])
+                       for a, b, k in zip(edges, edges[1:], range(0, len(sizes) or 1, CHUNK))]
+
+    def _add_up(self, leaves: np.ndarray) -> list[int]:
+        tree, k = np.zeros(2 * self.size, np.int64), self.size
+        tree[k:k + len(leaves)] = leaves
+        while k > 1:
+            tree[k // 2:k] = tree[k:2 * k:2] + tree[k + 1:2 * k:2]
+            k //= 2
+        return tree.tolist()
 
     @property
     def n_tokens(self) -> int:
         return self.tokens[1]
 
     def text(self) -> str:
-        return "".join(p for chunk in self.chunks for p in chunk)
+        return "".join(text for text, _, _ in self.chunks)
+
+    def leaves(self) -> tuple[np.ndarray, np.ndarray]:
+        """Characters and tokens of every pre-token, to be stored."""
+        return tuple(np.array([n for chunk in self.chunks for n in chunk[k]], np.int64) for k in (1, 2))
 
     def _find(self, at: int) -> tuple[int, int]:
         """The chunk that holds character ``at``, and where the chunk begins."""
@@ -69,49 +90,48 @@ class TokenTree:
         at = min(max(at, 0), self.chars[1])
         end = min(at + max(removed, 0), self.chars[1])
         first, begin = self._find(max(0, at - CONTEXT))
-        pieces = self.chunks[first]
-        skip = 0                                                # pre-tokens that the edit cannot reach
-        while skip < len(pieces) and begin + len(pieces[skip]) + CONTEXT <= at:
-            begin += len(pieces[skip])
+        text, sizes, tokens = self.chunks[first]
+        skip = offset = 0                                       # pre-tokens that the edit cannot reach
+        while skip < len(sizes) and begin + offset + sizes[skip] + CONTEXT <= at:
+            offset += sizes[skip]
             skip += 1
-        last, old, stop = first, pieces[skip:], begin + sum(map(len, pieces[skip:]))
+        begin += offset
+        last, region, old, old_tokens = first, text[offset:], sizes[skip:], tokens[skip:]
         more = 1
         while True:
-            while last + 1 < len(self.chunks) and (stop < end + CONTEXT or more > 1):
+            while last + 1 < len(self.chunks) and (begin + len(region) < end + CONTEXT or more > 1):
                 last += 1
-                old = old + self.chunks[last]
-                stop += sum(map(len, self.chunks[last]))
+                region, old, old_tokens = (a + b for a, b in zip((region, old, old_tokens), self.chunks[last]))
                 more = max(1, more - 1)
-            text = "".join(old)
-            fresh = self.coder.split(text[:at - begin] + inserted + text[end - begin:])
+            edited = region[:at - begin] + inserted + region[end - begin:]
+            fresh = self.coder.split(edited)
             used, kept = self._meet(old, fresh, end - begin, len(inserted) - (end - at), last + 1 == len(self.chunks))
             if used is not None:
                 break
             more = 2 * (last - first + 1)                       # no common boundary yet: look further
-        self.encoded += len("".join(fresh[:used]))
-        tokens = self._count([*pieces[:skip], *fresh[:used], *old[kept:]])
-        self.chunks[first] = [*pieces[:skip], *fresh[:used], *old[kept:]]
-        for k in range(first + 1, last + 1):
-            self.chunks[k] = []
-        if len(self.chunks[first]) > 16 * CHUNK:
-            self._build([p for chunk in self.chunks for p in chunk])
+        fresh = fresh[:used]
+        self.chunks[first] = (text[:offset] + edited, [*sizes[:skip], *map(len, fresh), *old[kept:]],
+                              [*tokens[:skip], *self._encode(fresh), *old_tokens[kept:]])
+        self.chunks[first + 1:last + 1] = [("", [], [])] * (last - first)
+        if len(self.chunks[first][1]) > 16 * CHUNK:
+            self._build(self.text(), *self.leaves())
             return
         for k in range(first, last + 1):
             leaf = k + self.size
-            self.chars[leaf] = sum(map(len, self.chunks[k]))
-            self.tokens[leaf] = tokens if k == first else 0
+            self.chars[leaf], self.tokens[leaf] = len(self.chunks[k][0]), sum(self.chunks[k][2])
             while leaf > 1:
                 leaf //= 2
-                self._sum(leaf)
+                for sums in (self.chars, self.tokens):
+                    sums[leaf] = sums[2 * leaf] + sums[2 * leaf + 1]
 
     @staticmethod
-    def _meet(old: list[str], fresh: list[str], edited_to: int, shift: int, whole: bool) -> tuple[int | None, int]:
+    def _meet(old: list[int], fresh: list[str], edited_to: int, shift: int, whole: bool) -> tuple[int | None, int]:
         """How many new pre-tokens replace how many old ones, up to the first common boundary after the edit.
 
         The last pre-tokens of a cut-off text may be split wrongly, so unless it is
         ``whole`` the boundary must lie before them.
         """
-        ends = {int(e) + shift: k + 1 for k, e in enumerate(np.cumsum([len(p) for p in old])) if e >= edited_to}
+        ends = {int(e) + shift: k + 1 for k, e in enumerate(np.cumsum(old)) if e >= edited_to}
         position, limit = 0, sum(map(len, fresh)) - CONTEXT
         for k, piece in enumerate(fresh):
             position += len(piece)
@@ -120,19 +140,37 @@ class TokenTree:
         return (len(fresh), len(old)) if whole else (None, 0)
 
 
+def _stored_leaves(piece: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
+    """The leaves of each row, or None where the table holds none."""
+    if not set(LEAVES) <= set(piece.schema.names):
+        yield from [None] * piece.num_rows
+        return
+    for chars, tokens in zip(*(piece[c] for c in LEAVES)):
+        known = chars.is_valid and tokens.is_valid
+        yield tuple(x.values.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) for x in (chars, tokens)) if known else None
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.append(0, np.cumsum([len(a) for a in arrays])).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays).astype(np.int32)))
+
+
 def count_after_edits(documents: DataFrame, rank_file: bytes) -> DataFrame:
     """Apply each row's ``edits`` to its ``text`` and count tokens before and after.
 
     ``edits`` is an array of :data:`EDIT`; each position refers to the text as the edits
     before it left it. Adds ``edited_text``, ``tokens_before``, ``tokens_after`` and
-    ``reencoded_chars``, the characters encoded for the edits. Null texts are empty; null
-    edits and null fields change nothing. Input columns of those names are replaced, and
-    all others but ``edits`` stay.
+    ``reencoded_chars``, all characters encoded in this call, and the leaves of the edited
+    text's tree: ``piece_chars`` and ``piece_tokens``. Where the input has leaves that fit
+    its text, only edited places are encoded; other texts are encoded whole once. Null
+    texts are empty; null edits and null fields change nothing. Input columns of the added
+    names are replaced, and all others but ``edits`` stay.
     """
-    added = [T.StructField("edited_text", T.StringType()), *[T.StructField(c, T.LongType()) for c in
-                                                             ("tokens_before", "tokens_after", "reencoded_chars")]]
-    documents = documents.drop(*[f.name for f in added])
-    kept = [c for c in documents.columns if c != "edits"]
+    counts = [T.StructField(c, T.LongType()) for c in ("tokens_before", "tokens_after", "reencoded_chars")]
+    added = [T.StructField("edited_text", T.StringType()), *counts,
+             *[T.StructField(c, T.ArrayType(T.IntegerType())) for c in LEAVES]]
+    documents = documents.drop("edited_text", *[f.name for f in counts])
+    kept = [c for c in documents.columns if c not in ("edits", *LEAVES)]
     schema = T.StructType([*[documents.schema[c] for c in kept], *added])
     ranks = documents.sparkSession.sparkContext.broadcast(rank_file)
 
@@ -141,14 +179,25 @@ def count_after_edits(documents: DataFrame, rank_file: bytes) -> DataFrame:
         for batch in batches:
             for piece in slices(batch, "text"):
                 rows = []
-                for text, edits in zip(piece["text"].to_pylist(), piece["edits"].to_pylist()):
-                    tree = TokenTree(text or "", coder)
-                    before, tree.encoded = tree.n_tokens, 0
+                for text, edits, leaves in zip(piece["text"].to_pylist(), piece["edits"].to_pylist(), _stored_leaves(piece)):
+                    tree = TokenTree(text or "", coder, leaves)
+                    before = tree.n_tokens
                     for e in edits or ():
                         if e:
                             tree.edit(e["at"] or 0, e["removed"] or 0, e["inserted"] or "")
-                    rows.append((tree.text(), before, tree.n_tokens, tree.encoded))
-                made = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64(), pa.int64()))]
-                yield pa.RecordBatch.from_arrays([*[piece[c] for c in kept], *made], names=schema.names)
+                    rows.append((tree.text(), before, tree.n_tokens, tree.encoded, *tree.leaves()))
+                texts, *numbers, chars, tokens = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [*[piece[c] for c in kept], pa.array(texts, pa.string()), *[pa.array(n, pa.int64()) for n in numbers],
+                     _lists(chars), _lists(tokens)], names=schema.names)
 
     return documents.mapInArrow(run, schema)
+
+
+def index_tokens(documents: DataFrame, rank_file: bytes) -> DataFrame:
+    """Add the leaves of each ``text``'s tree, to be stored for :func:`count_after_edits`.
+
+    Null and empty texts have empty arrays. Takes a table without a column ``edits``.
+    """
+    unedited = documents.withColumn("edits", F.lit(None).cast(f"array<{EDIT}>"))
+    return count_after_edits(unedited, rank_file).select(*[c for c in documents.columns if c not in LEAVES], *LEAVES)

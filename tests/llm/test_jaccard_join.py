@@ -101,3 +101,8 @@ def test_components_equal_a_walk(spark, monkeypatch):
     got = {r.node: r.component for r in connected_components(table, "a", "b").collect()}
     joined = {a for a, b in links[:450] if a != b} | {b for a, b in links[:450] if a != b}
     assert got == {n: root[n] for n in joined}
+
+
+def test_equal_sets_alone_link_at_100_percent(spark):
+    table = spark.createDataFrame([(1, "a b c d e f"), (2, "A b c d e f"), (3, "a b c d e g")], "doc_id long, text string")
+    assert sorted(r.component_id for r in similar_documents(table, percent=100).collect()) == [1, 1, 3]

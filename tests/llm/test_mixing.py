@@ -46,6 +46,7 @@ def test_targets_and_words(spark):
     repeated = repeat_documents(table)
     assert repeated.columns == table.columns
     assert repeated.count() == sum(r.copies for r in first)
+    assert repeat_documents(table.selectExpr("*", "doc_id as threshold", "1 as tilt")).where("threshold <> doc_id").count() == 0
 
 
 def test_odd_and_small_tables(spark, odd_dir, small_dir):

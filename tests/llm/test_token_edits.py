@@ -1,7 +1,7 @@
 import random
 
 from brickyard.llm import bpe
-from brickyard.llm.token_edits import EDIT, TokenTree, count_after_edits
+from brickyard.llm.token_edits import EDIT, TokenTree, count_after_edits, index_tokens
 
 PIECES = ["a", "the ", "é", "\n", " ", "   ", "1", "!?", "漢", "🙂", "'s", "'", "\t", " long words in a row ", "x" * 40]
 
@@ -22,6 +22,8 @@ def test_equals_encoding_anew():
                 tree.edit(at, removed, new)
                 assert tree.n_tokens == len(coder.encode(text))
             assert tree.text() == text
+            sizes, tokens = tree.leaves()
+            assert sizes.tolist() == [len(p) for p in coder.split(text)] and tokens.sum() == tree.n_tokens
 
 
 def test_long_text_is_not_encoded_again():
@@ -38,3 +40,19 @@ def test_odd_rows(spark):
     got = count_after_edits(table, bpe.read_ranks()).collect()
     assert [(r.edited_text, r.tokens_before, r.tokens_after) for r in got] == [("", 0, 0), ("new text", 0, 2), ("one", 2, 1), ("one two", 2, 2)]
     assert count_after_edits(table.where("doc_id = 9"), bpe.read_ranks()).count() == 0
+
+
+def test_second_batch_encodes_only_edited_places(spark):
+    coder, ranks = bpe.encoder(bpe.read_ranks()), bpe.read_ranks()
+    texts = ["some words and more " * 5000, "short text", "", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    edit = "array(named_struct('at', 7, 'removed', 2, 'inserted', 'X y')) as edits"
+    first = count_after_edits(index_tokens(table, ranks).selectExpr("*", edit), ranks)
+    second = count_after_edits(first.selectExpr("doc_id", "edited_text as text", "piece_chars", "piece_tokens", edit), ranks)
+    for batch in (first, second):
+        for row in batch.collect():
+            assert row.reencoded_chars < 40
+            assert row.tokens_after == len(coder.encode(row.edited_text))
+    # Leaves of another text are not used.
+    wrong = index_tokens(table, ranks).selectExpr("doc_id", "text || ' longer' as text", "piece_chars", "piece_tokens", edit)
+    assert all(r.tokens_after == len(coder.encode(r.edited_text)) for r in count_after_edits(wrong, ranks).collect())
