@@ -2,6 +2,10 @@
 
 Every stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet
 and read again as the next stage's ``docs``, so a lost executor costs one stage at most.
+
+All stages but the last return the columns of ``docs`` with their values, whatever their
+names; only ``text`` and its length ``n_chars`` change. Null and empty texts pass the
+filters and have no tokens in the end. An empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -9,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from brickyard.llm import bpe, jaccard_join, mixing, substring_dedup, toxicity
+from brickyard.llm.columns import keep_columns
 from brickyard.session import scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that score 0.5 or more for toxicity."""
     scorer = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_texts(docs, scorer).where("toxicity < 0.5").select(*docs.columns)
+    return keep_columns(docs, lambda rows: toxicity.score_texts(rows, scorer).where("toxicity < 0.5"), used=("text",))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 35 words and more that stand in several places."""
-    kept = substring_dedup.remove_repeats(docs, window=35).select(*docs.columns)
+    kept = keep_columns(docs, lambda rows: substring_dedup.remove_repeats(rows, window=35), used=("doc_id", "text"))
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
