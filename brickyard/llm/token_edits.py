@@ -24,6 +24,7 @@ from brickyard.llm.words import slices
 EDIT = "struct<at:int,removed:int,inserted:string>"
 LEAVES = ["piece_chars", "piece_tokens"]
 CHUNK = 32                 # pre-tokens per leaf when a tree is built
+CACHED_PIECES = 80_000     # pre-tokens that a worker remembers; texts and trees need the memory too
 CONTEXT = 2                # characters after a pre-token that its end can depend on
 
 
@@ -37,14 +38,14 @@ class TokenTree:
     def __init__(self, text: str, coder: Encoder, leaves: tuple[np.ndarray, np.ndarray] | None = None):
         self.coder, self.encoded = coder, 0
         if leaves is None or len(leaves[0]) != len(leaves[1]) or leaves[0].sum() != len(text):
-            pieces = coder.split(text)
-            leaves = np.array(list(map(len, pieces)), np.int64), np.array(self._encode(pieces), np.int64)
+            leaves = self._encode(coder.split(text))
         self._build(text, *leaves)
 
-    def _encode(self, pieces: list[str]) -> list[int]:
-        """Tokens of each pre-token; an id takes four bytes."""
-        self.encoded += sum(map(len, pieces))
-        return [len(ids) >> 2 for ids in map(self.coder.__getitem__, pieces)]
+    def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Characters and tokens of each pre-token; an id takes four bytes."""
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        self.encoded += int(sizes.sum())
+        return sizes, np.fromiter(map(len, map(self.coder.__getitem__, pieces)), np.int64, len(pieces)) >> 2
 
     def _build(self, text: str, sizes: np.ndarray, tokens: np.ndarray) -> None:
         """Each chunk holds its text, and the characters and tokens of its pre-tokens."""
@@ -52,9 +53,9 @@ class TokenTree:
         sums = [np.add.reduceat(x, at) if len(at) else np.zeros(1, np.int64) for x in (sizes, tokens)]
         self.size = 1 << (len(sums[0]) - 1).bit_length()
         self.chars, self.tokens = (self._add_up(x) for x in sums)
-        edges, sizes, tokens = [0, *np.cumsum(sums[0]).tolist()], sizes.tolist(), tokens.tolist()
+        edges = [0, *np.cumsum(sums[0]).tolist()]
         self.chunks = [(text[a:b], sizes[k:k + CHUNK], tokens[k:k + CHUNK])
-                       for a, b, k in zip(edges, edges[1:], range(0, len(sizes) or 1, CHUNK))]
+                       for a, b, k in zip(edges, edges[1:], range(0, max(len(sizes), 1), CHUNK))]
 
     def _add_up(self, leaves: np.ndarray) -> list[int]:
         tree, k = np.zeros(2 * self.size, np.int64), self.size
@@ -73,7 +74,7 @@ class TokenTree:
 
     def leaves(self) -> tuple[np.ndarray, np.ndarray]:
         """Characters and tokens of every pre-token, to be stored."""
-        return tuple(np.array([n for chunk in self.chunks for n in chunk[k]], np.int64) for k in (1, 2))
+        return tuple(np.concatenate([chunk[k] for chunk in self.chunks]) for k in (1, 2))
 
     def _find(self, at: int) -> tuple[int, int]:
         """The chunk that holds character ``at``, and where the chunk begins."""
@@ -91,17 +92,17 @@ class TokenTree:
         end = min(at + max(removed, 0), self.chars[1])
         first, begin = self._find(max(0, at - CONTEXT))
         text, sizes, tokens = self.chunks[first]
-        skip = offset = 0                                       # pre-tokens that the edit cannot reach
-        while skip < len(sizes) and begin + offset + sizes[skip] + CONTEXT <= at:
-            offset += sizes[skip]
-            skip += 1
+        ends = np.cumsum(sizes)
+        skip = int(np.searchsorted(ends, at - begin - CONTEXT, side="right"))       # pre-tokens that the edit cannot reach
+        offset = int(ends[skip - 1]) if skip else 0
         begin += offset
         last, region, old, old_tokens = first, text[offset:], sizes[skip:], tokens[skip:]
         more = 1
         while True:
             while last + 1 < len(self.chunks) and (begin + len(region) < end + CONTEXT or more > 1):
                 last += 1
-                region, old, old_tokens = (a + b for a, b in zip((region, old, old_tokens), self.chunks[last]))
+                region += self.chunks[last][0]
+                old, old_tokens = (np.append(a, b) for a, b in zip((old, old_tokens), self.chunks[last][1:]))
                 more = max(1, more - 1)
             edited = region[:at - begin] + inserted + region[end - begin:]
             fresh = self.coder.split(edited)
@@ -109,29 +110,29 @@ class TokenTree:
             if used is not None:
                 break
             more = 2 * (last - first + 1)                       # no common boundary yet: look further
-        fresh = fresh[:used]
-        self.chunks[first] = (text[:offset] + edited, [*sizes[:skip], *map(len, fresh), *old[kept:]],
-                              [*tokens[:skip], *self._encode(fresh), *old_tokens[kept:]])
-        self.chunks[first + 1:last + 1] = [("", [], [])] * (last - first)
+        new, new_tokens = self._encode(fresh[:used])
+        self.chunks[first] = (text[:offset] + edited, np.concatenate([sizes[:skip], new, old[kept:]]),
+                              np.concatenate([tokens[:skip], new_tokens, old_tokens[kept:]]))
+        self.chunks[first + 1:last + 1] = [("", sizes[:0], tokens[:0])] * (last - first)
         if len(self.chunks[first][1]) > 16 * CHUNK:
             self._build(self.text(), *self.leaves())
             return
         for k in range(first, last + 1):
             leaf = k + self.size
-            self.chars[leaf], self.tokens[leaf] = len(self.chunks[k][0]), sum(self.chunks[k][2])
+            self.chars[leaf], self.tokens[leaf] = len(self.chunks[k][0]), int(self.chunks[k][2].sum())
             while leaf > 1:
                 leaf //= 2
                 for sums in (self.chars, self.tokens):
                     sums[leaf] = sums[2 * leaf] + sums[2 * leaf + 1]
 
     @staticmethod
-    def _meet(old: list[int], fresh: list[str], edited_to: int, shift: int, whole: bool) -> tuple[int | None, int]:
+    def _meet(old: np.ndarray, fresh: list[str], edited_to: int, shift: int, whole: bool) -> tuple[int | None, int]:
         """How many new pre-tokens replace how many old ones, up to the first common boundary after the edit.
 
         The last pre-tokens of a cut-off text may be split wrongly, so unless it is
         ``whole`` the boundary must lie before them.
         """
-        ends = {int(e) + shift: k + 1 for k, e in enumerate(np.cumsum(old)) if e >= edited_to}
+        ends = {e + shift: k + 1 for k, e in enumerate(np.cumsum(old).tolist()) if e >= edited_to}
         position, limit = 0, sum(map(len, fresh)) - CONTEXT
         for k, piece in enumerate(fresh):
             position += len(piece)
@@ -175,7 +176,7 @@ def count_after_edits(documents: DataFrame, rank_file: bytes) -> DataFrame:
     ranks = documents.sparkSession.sparkContext.broadcast(rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(ranks.value)
+        coder = encoder(ranks.value, cached=CACHED_PIECES)
         for batch in batches:
             for piece in slices(batch, "text"):
                 rows = []
