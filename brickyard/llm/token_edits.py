@@ -13,6 +13,7 @@ the text as two arrays, so the next batch of edits starts from the tables of the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,51 @@ from brickyard.llm.words import slices
 EDIT = "struct<at:int,removed:int,inserted:string>"
 LEAVES = ["piece_chars", "piece_tokens"]
 CHUNK = 32                 # pre-tokens per leaf when a tree is built
-CACHED_PIECES = 80_000     # pre-tokens that a worker remembers; texts and trees need the memory too
+CACHED_PIECES = 500_000    # pre-tokens that a worker remembers, about 130 bytes each
 CONTEXT = 2                # characters after a pre-token that its end can depend on
+SHORT = 64                 # bytes up to which a pre-token is merged by scanning its pairs
+NO_RANK = 1 << 31
+
+
+class PieceCounts(dict):
+    """Maps a pre-token to its number of tokens; remembers short ones.
+
+    In the few bytes of a word, scanning for the lowest rank costs less than the encoder's
+    rank queue, which is made for long pre-tokens and counts those.
+    """
+
+    def __init__(self, coder: Encoder):
+        super().__init__()
+        self.coder, self.split = coder, coder.split
+
+    def __missing__(self, piece: str) -> int:
+        data = piece.encode()
+        if len(data) > SHORT:
+            return len(self.coder.merge(data))
+        if len(self) >= CACHED_PIECES:
+            self.clear()
+        count = self[piece] = 1 if data in self.coder.ranks else self._scan(data)
+        return count
+
+    def _scan(self, data: bytes) -> int:
+        rank_of = self.coder.ranks.get
+        parts = [data[i:i + 1] for i in range(len(data))]
+        pairs = [rank_of(data[i:i + 2], NO_RANK) for i in range(len(data) - 1)]
+        while pairs and (lowest := min(pairs)) != NO_RANK:
+            i = pairs.index(lowest)
+            parts[i] += parts.pop(i + 1)
+            del pairs[i]
+            if i < len(pairs):
+                pairs[i] = rank_of(parts[i] + parts[i + 1], NO_RANK)
+            if i:
+                pairs[i - 1] = rank_of(parts[i - 1] + parts[i], NO_RANK)
+        return len(parts)
+
+
+@lru_cache(maxsize=2)
+def piece_counts(rank_file: bytes) -> PieceCounts:
+    """One table of counts per worker process and vocabulary."""
+    return PieceCounts(encoder(rank_file))
 
 
 class TokenTree:
@@ -35,17 +79,17 @@ class TokenTree:
     encoded to build the tree. Leaves that do not add up to the text are passed over.
     """
 
-    def __init__(self, text: str, coder: Encoder, leaves: tuple[np.ndarray, np.ndarray] | None = None):
-        self.coder, self.encoded = coder, 0
+    def __init__(self, text: str, counts: PieceCounts, leaves: tuple[np.ndarray, np.ndarray] | None = None):
+        self.counts, self.encoded = counts, 0
         if leaves is None or len(leaves[0]) != len(leaves[1]) or leaves[0].sum() != len(text):
-            leaves = self._encode(coder.split(text))
+            leaves = self._encode(counts.split(text))
         self._build(text, *leaves)
 
     def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Characters and tokens of each pre-token; an id takes four bytes."""
+        """Characters and tokens of each pre-token."""
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         self.encoded += int(sizes.sum())
-        return sizes, np.fromiter(map(len, map(self.coder.__getitem__, pieces)), np.int64, len(pieces)) >> 2
+        return sizes, np.fromiter(map(self.counts.__getitem__, pieces), np.int64, len(pieces))
 
     def _build(self, text: str, sizes: np.ndarray, tokens: np.ndarray) -> None:
         """Each chunk holds its text, and the characters and tokens of its pre-tokens."""
@@ -105,7 +149,7 @@ class TokenTree:
                 old, old_tokens = (np.append(a, b) for a, b in zip((old, old_tokens), self.chunks[last][1:]))
                 more = max(1, more - 1)
             edited = region[:at - begin] + inserted + region[end - begin:]
-            fresh = self.coder.split(edited)
+            fresh = self.counts.split(edited)
             used, kept = self._meet(old, fresh, end - begin, len(inserted) - (end - at), last + 1 == len(self.chunks))
             if used is not None:
                 break
@@ -167,21 +211,21 @@ def count_after_edits(documents: DataFrame, rank_file: bytes) -> DataFrame:
     texts are empty; null edits and null fields change nothing. Input columns of the added
     names are replaced, and all others but ``edits`` stay.
     """
-    counts = [T.StructField(c, T.LongType()) for c in ("tokens_before", "tokens_after", "reencoded_chars")]
-    added = [T.StructField("edited_text", T.StringType()), *counts,
+    totals = [T.StructField(c, T.LongType()) for c in ("tokens_before", "tokens_after", "reencoded_chars")]
+    added = [T.StructField("edited_text", T.StringType()), *totals,
              *[T.StructField(c, T.ArrayType(T.IntegerType())) for c in LEAVES]]
-    documents = documents.drop("edited_text", *[f.name for f in counts])
+    documents = documents.drop("edited_text", *[f.name for f in totals])
     kept = [c for c in documents.columns if c not in ("edits", *LEAVES)]
     schema = T.StructType([*[documents.schema[c] for c in kept], *added])
     ranks = documents.sparkSession.sparkContext.broadcast(rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(ranks.value, cached=CACHED_PIECES)
+        counts = piece_counts(ranks.value)
         for batch in batches:
             for piece in slices(batch, "text"):
                 rows = []
                 for text, edits, leaves in zip(piece["text"].to_pylist(), piece["edits"].to_pylist(), _stored_leaves(piece)):
-                    tree = TokenTree(text or "", coder, leaves)
+                    tree = TokenTree(text or "", counts, leaves)
                     before = tree.n_tokens
                     for e in edits or ():
                         if e:

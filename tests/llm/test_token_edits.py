@@ -1,7 +1,7 @@
 import random
 
 from brickyard.llm import bpe
-from brickyard.llm.token_edits import EDIT, TokenTree, count_after_edits, index_tokens
+from brickyard.llm.token_edits import EDIT, PieceCounts, TokenTree, count_after_edits, index_tokens
 
 PIECES = ["a", "the ", "é", "\n", " ", "   ", "1", "!?", "漢", "🙂", "'s", "'", "\t", " long words in a row ", "x" * 40]
 
@@ -15,7 +15,7 @@ def test_equals_encoding_anew():
     for n in (0, 1, 5, 40, 400, 3000):
         for _ in range(12):
             text = made_up(rng, n)
-            tree = TokenTree(text, coder)
+            tree = TokenTree(text, PieceCounts(coder))
             for _ in range(25):
                 at, removed, new = rng.randrange(len(text) + 2), rng.choice([0, 1, 3, 60, 700]), made_up(rng, rng.choice([0, 1, 4, 90]))
                 text = text[:at] + new + text[at + removed:]
@@ -28,7 +28,7 @@ def test_equals_encoding_anew():
 
 def test_long_text_is_not_encoded_again():
     coder = bpe.encoder(bpe.read_ranks())
-    tree = TokenTree("some words and more " * 20_000, coder)
+    tree = TokenTree("some words and more " * 20_000, PieceCounts(coder))
     tree.encoded = 0
     tree.edit(200_000, 3, "X")
     assert tree.encoded < 100
