@@ -7,7 +7,8 @@ one context before the edit and ending where the new split meets an old boundary
 there on both splits are the same. Then the sums on the way to the root are updated.
 
 The two numbers of every pre-token are all that a tree is made of. They are stored beside
-the text as two arrays, so the next batch of edits starts from the tables of the last one.
+the text, mostly in a byte each, so the next batch of edits starts from the tables of the
+last one.
 """
 
 from __future__ import annotations
@@ -185,19 +186,27 @@ class TokenTree:
         return (len(fresh), len(old)) if whole else (None, 0)
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """One byte per number below 255; larger ones have a byte 255 in front for each 255."""
+    full, rest = np.divmod(numbers, 255)
+    packed = np.full(len(numbers) + int(full.sum()), 255, np.uint8)
+    packed[np.cumsum(full + 1) - 1] = rest
+    return packed.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    data = np.frombuffer(packed, np.uint8)
+    last = np.flatnonzero(data < 255)
+    return data[last] + 255 * (np.diff(last, prepend=-1) - 1)
+
+
 def _stored_leaves(piece: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
     """The leaves of each row, or None where the table holds none."""
     if not set(LEAVES) <= set(piece.schema.names):
         yield from [None] * piece.num_rows
         return
-    for chars, tokens in zip(*(piece[c] for c in LEAVES)):
-        known = chars.is_valid and tokens.is_valid
-        yield tuple(x.values.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) for x in (chars, tokens)) if known else None
-
-
-def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
-    offsets = np.append(0, np.cumsum([len(a) for a in arrays])).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays).astype(np.int32)))
+    for row in zip(*(piece[c].to_pylist() for c in LEAVES)):
+        yield None if None in row else tuple(map(_unpack, row))
 
 
 def count_after_edits(documents: DataFrame, rank_file: bytes) -> DataFrame:
@@ -213,8 +222,10 @@ def count_after_edits(documents: DataFrame, rank_file: bytes) -> DataFrame:
     """
     totals = [T.StructField(c, T.LongType()) for c in ("tokens_before", "tokens_after", "reencoded_chars")]
     added = [T.StructField("edited_text", T.StringType()), *totals,
-             *[T.StructField(c, T.ArrayType(T.IntegerType())) for c in LEAVES]]
+             *[T.StructField(c, T.BinaryType()) for c in LEAVES]]
     documents = documents.drop("edited_text", *[f.name for f in totals])
+    if any(documents.schema[c].dataType != T.BinaryType() for c in LEAVES if c in documents.columns):
+        documents = documents.drop(*LEAVES)
     kept = [c for c in documents.columns if c not in ("edits", *LEAVES)]
     schema = T.StructType([*[documents.schema[c] for c in kept], *added])
     ranks = documents.sparkSession.sparkContext.broadcast(rank_file)
@@ -230,11 +241,11 @@ def count_after_edits(documents: DataFrame, rank_file: bytes) -> DataFrame:
                     for e in edits or ():
                         if e:
                             tree.edit(e["at"] or 0, e["removed"] or 0, e["inserted"] or "")
-                    rows.append((tree.text(), before, tree.n_tokens, tree.encoded, *tree.leaves()))
+                    rows.append((tree.text(), before, tree.n_tokens, tree.encoded, *map(_pack, tree.leaves())))
                 texts, *numbers, chars, tokens = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [*[piece[c] for c in kept], pa.array(texts, pa.string()), *[pa.array(n, pa.int64()) for n in numbers],
-                     _lists(chars), _lists(tokens)], names=schema.names)
+                     *[pa.array(packed, pa.binary()) for packed in (chars, tokens)]], names=schema.names)
 
     return documents.mapInArrow(run, schema)
 
@@ -242,7 +253,7 @@ def count_after_edits(documents: DataFrame, rank_file: bytes) -> DataFrame:
 def index_tokens(documents: DataFrame, rank_file: bytes) -> DataFrame:
     """Add the leaves of each ``text``'s tree, to be stored for :func:`count_after_edits`.
 
-    Null and empty texts have empty arrays. Takes a table without a column ``edits``.
+    Null and empty texts have empty leaves. Takes a table without a column ``edits``.
     """
     unedited = documents.withColumn("edits", F.lit(None).cast(f"array<{EDIT}>"))
     return count_after_edits(unedited, rank_file).select(*[c for c in documents.columns if c not in LEAVES], *LEAVES)

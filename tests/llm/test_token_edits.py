@@ -40,11 +40,13 @@ def test_odd_rows(spark):
     got = count_after_edits(table, bpe.read_ranks()).collect()
     assert [(r.edited_text, r.tokens_before, r.tokens_after) for r in got] == [("", 0, 0), ("new text", 0, 2), ("one", 2, 1), ("one two", 2, 2)]
     assert count_after_edits(table.where("doc_id = 9"), bpe.read_ranks()).count() == 0
+    clashing = count_after_edits(table.selectExpr("*", "7 as piece_chars", "'x' as piece_tokens", "1 as tokens_after"), bpe.read_ranks())
+    assert [r.tokens_after for r in clashing.collect()] == [0, 2, 1, 2]
 
 
 def test_second_batch_encodes_only_edited_places(spark):
     coder, ranks = bpe.encoder(bpe.read_ranks()), bpe.read_ranks()
-    texts = ["some words and more " * 5000, "short text", "", None]
+    texts = ["some words and more " * 5000, "short text", "", None, "short text " + "long" * 300]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     edit = "array(named_struct('at', 7, 'removed', 2, 'inserted', 'X y')) as edits"
     first = count_after_edits(index_tokens(table, ranks).selectExpr("*", edit), ranks)
