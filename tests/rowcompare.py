@@ -82,3 +82,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e
         a, e = sorted(a, key=_sort_key), sorted(e, key=_sort_key)
     for i, (x, y) in enumerate(zip(a, e)):
         assert _close(x, y, rel), f"row {i} differs:\n  spark  {x}\n  duckdb {y}"
+
+
+def plan_text(df) -> str:
+    """The physical plan of ``df``: as it ran, if ``df`` was collected before."""
+    return df._jdf.queryExecution().executedPlan().toString()

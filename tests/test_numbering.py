@@ -25,3 +25,11 @@ def test_numbers_match_a_global_window_and_carry_the_total(spark):
 def test_empty_input_numbers_nothing(spark):
     df = spark.createDataFrame([], "k int")
     assert number_rows(df, ["k"], "n", total_col="total").count() == 0
+
+
+def test_rows_dealt_by_the_first_keys_follow_the_whole_order(spark):
+    rows = [(k % 5, (k * 7) % 40) for k in range(40)]
+    df = spark.createDataFrame(rows, "k int, t int").repartition(5)
+    got = number_rows(df, ["k", "t"], "n", start=0, partitions=4, dealt_by=1)
+    assert [(r.k, r.t) for r in got.orderBy("n").collect()] == sorted(rows)
+    assert sorted(r.n for r in got.collect()) == list(range(40))
