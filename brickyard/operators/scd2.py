@@ -12,7 +12,8 @@ its new days; closed versions and untouched keys pass through without being shuf
 or sorted, so a daily load costs in proportion to the snapshot, not the history.
 
 Windows are partitioned by key; a key holds at most one row per day, so no window
-partition grows with the table.
+partition grows with the table. Joins by key shuffle both sides: a broadcast would gather a
+column of keys in the driver at every run of a daily load.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def validate_batch(snapshots: DataFrame, keys: list[str], day_col: str,
     if current_ends is None:
         fresh = F.lit(True)
     else:
-        per_day = per_day.join(current_ends, keys, "left")
+        per_day = per_day.join(current_ends.hint("shuffle_hash"), keys, "left")
         fresh = F.col(end_col).isNull() | (F.col(day_col) > F.col(end_col))
     where = F.struct(*[F.col(k) for k in keys], F.col(day_col))
     stats = per_day.agg(F.max("__n").alias("n"), F.max_by(where, F.col("__n")).alias("at"),
@@ -127,13 +128,13 @@ def merge_snapshots(history: DataFrame, snapshots: DataFrame, keys: list[str], t
     valid = rows if validated else check_one_row_per_day(rows, keys, day_col)
     current = history.filter(F.col(LAST) == 1)
     ends = current.select(*keys, F.col(END).alias("__current_end"))
-    fresh = (valid.join(ends, keys, "left")
+    fresh = (valid.join(ends.hint("shuffle_hash"), keys, "left")
              .filter(F.col("__current_end").isNull() | (F.col(day_col) > F.col("__current_end")))
              .drop("__current_end"))
     # One join tags every history row with whether its key has new days; the two
     # branches below read the same join, which Spark computes once (exchange reuse).
     touched = fresh.select(*keys).distinct().withColumn("__touched", F.lit(True))
-    tagged = history.join(touched, keys, "left")
+    tagged = history.join(touched.hint("shuffle_hash"), keys, "left")
     passthrough = tagged.filter(F.col("__touched").isNull() | (F.col(LAST) == 0)).select(*cols)
     reopened = (tagged.filter(F.col("__touched").isNotNull() & (F.col(LAST) == 1))
                 .select(*keys, *tracked, START, END, F.col(FIRST).alias(_SEED_FLAG)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brickyard.operators import scd2
 from brickyard.plans import history as hi
-from tests.rowcompare import assert_same_rows, duck_rows, spark_rows
+from tests.rowcompare import assert_same_rows, duck_rows, plan_text, spark_rows
 
 CASES = [
     (hi.staff_history_build_job, hi.STAFF_HISTORY_BUILD_SQL),
@@ -163,3 +163,10 @@ def test_set_versions_follow_the_golden_rules(spark):
     last = [r for r in out if r.is_last == 1]
     assert len(first) == 2 and {r.effective_end_date for r in first} == {D(2022, 6, 2)}
     assert len(last) == 3 and {r.effective_start_date for r in last} == {D(2022, 6, 3)}
+
+
+def test_merging_a_day_gathers_no_keys_in_the_driver(spark):
+    history = hi.staff_history_build(_staff(spark, [_row(e, D(2024, 3, 1)) for e in range(9)]))
+    merged = hi.staff_history_merge(history, _staff(spark, [_row(e, D(2024, 3, 2)) for e in range(3, 12)]))
+    assert len(merged.collect()) == 12
+    assert "ShuffledHashJoin" in plan_text(merged) and "Broadcast" not in plan_text(merged)
