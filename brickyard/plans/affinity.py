@@ -5,6 +5,9 @@ millions. Pairs of ordinary viewers are counted first. From these each movie get
 similarity that its ten best partners reach at least. Very active viewers are then asked
 only for pairs whose sizes still allow that similarity, and their lists are cut into
 blocks, so that no task pairs a whole list.
+
+A few likes make many pairs, so tasks are sized by the pairs that they make, not by the
+rows that they read.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from brickyard.sources.extracts import read_extract
 
 MIN_RATING, MIN_COMMON, PARTNERS = 4.0, 5, 10
 ACTIVE_LIKES = 300          # a viewer who likes more is very active; also the size of a block
+TASK_ROWS = 2_000_000       # pairs that one task makes and holds
 
 
 def fans(ratings: DataFrame, min_rating: float = MIN_RATING) -> DataFrame:
@@ -24,20 +28,27 @@ def fans(ratings: DataFrame, min_rating: float = MIN_RATING) -> DataFrame:
     return ratings.where((F.col("rating") >= min_rating) & ~F.isnan("rating")).select("user_id", "movie_id").distinct()
 
 
-def _pairs(likes: DataFrame, wanted: Column) -> DataFrame:
+def _tasks(spark: SparkSession, rows: int | None) -> int:
+    """Tasks that make ``rows`` rows together."""
+    return max(spark.sparkContext.defaultParallelism, -(-(rows or 0) // TASK_ROWS))
+
+
+def _pairs(likes: DataFrame, wanted: Column, tasks: int) -> DataFrame:
     """Count viewers per pair of movies; ``likes`` has each viewer's number of ``likes``.
 
-    A movie meets the others of its block, and those of each other block, in separate groups.
+    A movie meets the others of its block, and those of each other block, in separate groups,
+    which are dealt to ``tasks`` tasks.
     """
+    group = ["user_id", "i", "j"]
     blocks = F.ceil(F.col("likes") / ACTIVE_LIKES).cast("int")
     own = F.pmod(F.xxhash64("movie_id"), F.col("blocks")).cast("int")
     dealt = (likes.withColumn("blocks", blocks).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}))
-    left = dealt.select("user_id", "i", "j", *[F.col(c).alias(f"{c}_a") for c in ("movie_id", "own", "fans", "least")])
-    right = dealt.select("user_id", "i", "j", *[F.col(c).alias(f"{c}_b") for c in ("movie_id", "own", "fans", "least")])
+    left, right = (dealt.select(*group, *[F.col(c).alias(f"{c}_{x}") for c in ("movie_id", "own", "fans", "least")])
+                   .repartition(tasks, *group) for x in "ab")
     once = (F.col("movie_id_a") < F.col("movie_id_b")) & ((F.col("i") == F.col("j")) | (F.col("own_a") != F.col("own_b")))
-    return (left.join(right, ["user_id", "i", "j"]).where(once & wanted)
+    return (left.join(right.hint("merge"), group).where(once & wanted)
             .groupBy("movie_id_a", "movie_id_b", "fans_a", "fans_b").agg(F.count(F.lit(1)).alias("common")))
 
 
@@ -64,17 +75,21 @@ def similar_movies(ratings: DataFrame, min_rating: float = MIN_RATING, min_commo
     kept = liked.join(sizes, "movie_id")
     activity = kept.groupBy("user_id").agg(F.count(F.lit(1)).alias("likes"))
     likes = kept.join(activity, "user_id")
-    ordinary = likes.where(F.col("likes") <= ACTIVE_LIKES).withColumn("least", F.lit(0.0))
-    counted = _pairs(ordinary, F.lit(True)).checkpoint()
+    is_active = F.col("likes") > ACTIVE_LIKES
+    made = F.col("likes") * (F.col("likes") - 1) / 2
+    n = activity.agg(F.sum(F.when(~is_active, made)).cast("long").alias("ordinary"),
+                     F.sum(F.when(is_active, made)).cast("long").alias("active")).first()
+    ordinary = likes.where(~is_active).withColumn("least", F.lit(0.0))
+    counted = _pairs(ordinary, F.lit(True), _tasks(ratings.sparkSession, n.ordinary)).checkpoint()
 
     order = [F.desc("similarity"), F.col("similar_movie_id")]
     best = top_k_per_group(_both_ways(counted.where(F.col("common") >= min_common)), ["movie_id"], order, k)
     reached = (best.groupBy("movie_id").agg(F.min("similarity").alias("least"), F.count(F.lit(1)).alias("n"))
                .where(F.col("n") == k).drop("n"))
-    active = likes.where(F.col("likes") > ACTIVE_LIKES).join(reached, "movie_id", "left").fillna(0.0, ["least"])
+    active = likes.where(is_active).join(reached, "movie_id", "left").fillna(0.0, ["least"])
     # No similarity exceeds the smaller number of fans over the larger.
     possible = F.least("fans_a", "fans_b") / F.greatest("fans_a", "fans_b") >= F.least("least_a", "least_b")
-    every = (counted.unionByName(_pairs(active, possible))
+    every = (counted.unionByName(_pairs(active, possible, _tasks(ratings.sparkSession, n.active)))
              .groupBy("movie_id_a", "movie_id_b", "fans_a", "fans_b").agg(F.sum("common").alias("common")))
     partners = _both_ways(every.where(F.col("common") >= min_common))
     ranked = rank_in_group(partners, ["movie_id"], order).where(F.col("rank") <= k)

@@ -1,11 +1,12 @@
 """Similar movies against a plain count of all pairs."""
 
 import random
+import re
 
 import pytest
 
 from brickyard.plans import affinity
-from tests.rowcompare import assert_same_rows, duck_rows, spark_rows
+from tests.rowcompare import assert_same_rows, duck_rows, plan_text, spark_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -45,3 +46,12 @@ def test_viewer_who_likes_a_tenth_of_all_movies(spark, monkeypatch):
         want += [(m, k + 1, n, c, -s) for k, (s, n, c) in enumerate(near[:10])]
     assert len(want) > 1000
     assert_same_rows(spark_rows(affinity.similar_movies(table))[1], want)
+
+
+def test_tasks_are_sized_by_what_they_make(spark, monkeypatch):
+    monkeypatch.setattr(affinity, "ACTIVE_LIKES", 25)
+    monkeypatch.setattr(affinity, "TASK_ROWS", 10_000)
+    rows = [(u, m, 5.0) for u in range(60) for m in range(100)]
+    table = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    similar = affinity.similar_movies(table)
+    assert re.search(r"hashpartitioning\(user_id#\d+L, i#\d+, j#\d+, 30\), REPARTITION_BY_NUM", plan_text(similar))
