@@ -6,8 +6,8 @@ similarity that its ten best partners reach at least. Very active viewers are th
 only for pairs whose sizes still allow that similarity, and their lists are cut into
 blocks, so that no task pairs a whole list.
 
-A few likes make many pairs, so tasks are sized by the pairs that they make, not by the
-rows that they read.
+A few likes make many pairs, and a like makes several points for recommendations. So
+tasks are sized by the pairs and points that they make, not by the rows that they read.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from brickyard.sources.extracts import read_extract
 
 MIN_RATING, MIN_COMMON, PARTNERS = 4.0, 5, 10
 ACTIVE_LIKES = 300          # a viewer who likes more is very active; also the size of a block
-TASK_ROWS = 2_000_000       # pairs that one task makes and holds
+TASK_ROWS = 2_000_000       # pairs or points that one task makes and holds
 
 
 def fans(ratings: DataFrame, min_rating: float = MIN_RATING) -> DataFrame:
@@ -110,7 +110,8 @@ def recommend_movies(ratings: DataFrame, similar: DataFrame, min_rating: float =
              .select("user_id", "given.*", F.lit(False).alias("rated")))
     rated = ratings.select("user_id", "movie_id", F.lit(None).cast("bigint").alias("points"), F.lit(True).alias("rated"))
     # Points and ratings meet in one aggregation instead of a join that leaves rated movies out.
-    totals = (given.unionByName(rated).groupBy("user_id", "movie_id")
+    tasks = _tasks(ratings.sparkSession, ratings.count() * (PARTNERS + 1))
+    totals = (given.unionByName(rated).repartition(tasks, "user_id").groupBy("user_id", "movie_id")
               .agg(F.sum("points").alias("points"), F.count("points").alias("because_of"), F.bool_or("rated").alias("rated"))
               .where(~F.col("rated")))
     ranked = rank_in_group(totals, ["user_id"], [F.desc("points"), F.col("movie_id")]).where(F.col("rank") <= k)

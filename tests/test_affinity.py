@@ -55,3 +55,11 @@ def test_tasks_are_sized_by_what_they_make(spark, monkeypatch):
     table = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
     similar = affinity.similar_movies(table)
     assert re.search(r"hashpartitioning\(user_id#\d+L, i#\d+, j#\d+, 30\), REPARTITION_BY_NUM", plan_text(similar))
+
+
+def test_recommendations_are_dealt_by_viewer(spark, monkeypatch):
+    monkeypatch.setattr(affinity, "TASK_ROWS", 3_000)
+    table = spark.createDataFrame([(u, m, 5.0) for u in range(60) for m in range(100)], "user_id long, movie_id long, rating double")
+    similar = spark.createDataFrame([(1, 1, 200)], "movie_id long, rank int, similar_movie_id long")
+    recommended = affinity.recommend_movies(table, similar)
+    assert re.search(r"hashpartitioning\(user_id#\d+L, 22\), REPARTITION_BY_NUM", plan_text(recommended))
