@@ -7,7 +7,8 @@ only for pairs whose sizes still allow that similarity, and their lists are cut
 blocks, so that no task pairs a whole list.
 
 A few likes make many pairs, and a like makes several points for recommendations. So
-tasks are sized by the pairs and points that they make, not by the rows that they read.
+tasks are sized by the pairs and points that they make or add up, not by the bytes that
+they read. Few viewers share any given pair, so pairs are added up only once they are dealt.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from brickyard.sources.extracts import read_extract
 
 MIN_RATING, MIN_COMMON, PARTNERS = 4.0, 5, 10
 ACTIVE_LIKES = 300          # a viewer who likes more is very active; also the size of a block
-TASK_ROWS = 2_000_000       # pairs or points that one task makes and holds
+TASK_ROWS = 2_000_000       # pairs or points that one task makes or holds
+PAIR = ["movie_id_a", "movie_id_b", "fans_a", "fans_b"]
 
 
 def fans(ratings: DataFrame, min_rating: float = MIN_RATING) -> DataFrame:
@@ -29,12 +31,12 @@ def fans(ratings: DataFrame, min_rating: float = MIN_RATING) -> DataFrame:
 
 
 def _tasks(spark: SparkSession, rows: int | None) -> int:
-    """Tasks that make ``rows`` rows together."""
+    """Tasks that make or hold ``rows`` rows together."""
     return max(spark.sparkContext.defaultParallelism, -(-(rows or 0) // TASK_ROWS))
 
 
 def _pairs(likes: DataFrame, wanted: Column, tasks: int) -> DataFrame:
-    """Count viewers per pair of movies; ``likes`` has each viewer's number of ``likes``.
+    """One row per viewer and pair of movies; ``likes`` has each viewer's number of ``likes``.
 
     A movie meets the others of its block, and those of each other block, in separate groups,
     which are dealt to ``tasks`` tasks.
@@ -48,8 +50,12 @@ def _pairs(likes: DataFrame, wanted: Column, tasks: int) -> DataFrame:
     left, right = (dealt.select(*group, *[F.col(c).alias(f"{c}_{x}") for c in ("movie_id", "own", "fans", "least")])
                    .repartition(tasks, *group) for x in "ab")
     once = (F.col("movie_id_a") < F.col("movie_id_b")) & ((F.col("i") == F.col("j")) | (F.col("own_a") != F.col("own_b")))
-    return (left.join(right.hint("merge"), group).where(once & wanted)
-            .groupBy("movie_id_a", "movie_id_b", "fans_a", "fans_b").agg(F.count(F.lit(1)).alias("common")))
+    return left.join(right.hint("merge"), group).where(once & wanted).select(*PAIR, F.lit(1).cast("bigint").alias("common"))
+
+
+def _added_up(pairs: DataFrame, tasks: int) -> DataFrame:
+    """Each pair of movies once, with all its viewers; ``tasks`` tasks hold the pairs."""
+    return pairs.repartition(tasks, "movie_id_a", "movie_id_b").groupBy(*PAIR).agg(F.sum("common").alias("common"))
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -80,7 +86,8 @@ def similar_movies(ratings: DataFrame, min_rating: float = MIN_RATING, min_commo
     n = activity.agg(F.sum(F.when(~is_active, made)).cast("long").alias("ordinary"),
                      F.sum(F.when(is_active, made)).cast("long").alias("active")).first()
     ordinary = likes.where(~is_active).withColumn("least", F.lit(0.0))
-    counted = _pairs(ordinary, F.lit(True), _tasks(ratings.sparkSession, n.ordinary)).checkpoint()
+    tasks = _tasks(ratings.sparkSession, n.ordinary)
+    counted = _added_up(_pairs(ordinary, F.lit(True), tasks), tasks).checkpoint()
 
     order = [F.desc("similarity"), F.col("similar_movie_id")]
     best = top_k_per_group(_both_ways(counted.where(F.col("common") >= min_common)), ["movie_id"], order, k)
@@ -89,8 +96,8 @@ def similar_movies(ratings: DataFrame, min_rating: float = MIN_RATING, min_commo
     active = likes.where(is_active).join(reached, "movie_id", "left").fillna(0.0, ["least"])
     # No similarity exceeds the smaller number of fans over the larger.
     possible = F.least("fans_a", "fans_b") / F.greatest("fans_a", "fans_b") >= F.least("least_a", "least_b")
-    every = (counted.unionByName(_pairs(active, possible, _tasks(ratings.sparkSession, n.active)))
-             .groupBy("movie_id_a", "movie_id_b", "fans_a", "fans_b").agg(F.sum("common").alias("common")))
+    every = _added_up(counted.unionByName(_pairs(active, possible, _tasks(ratings.sparkSession, n.active))),
+                      _tasks(ratings.sparkSession, (n.ordinary or 0) + (n.active or 0)))
     partners = _both_ways(every.where(F.col("common") >= min_common))
     ranked = rank_in_group(partners, ["movie_id"], order).where(F.col("rank") <= k)
     return ranked.select("movie_id", F.col("rank").cast("int").alias("rank"), "similar_movie_id", "common_fans", "similarity")

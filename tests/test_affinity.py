@@ -57,6 +57,16 @@ def test_tasks_are_sized_by_what_they_make(spark, monkeypatch):
     assert re.search(r"hashpartitioning\(user_id#\d+L, i#\d+, j#\d+, 30\), REPARTITION_BY_NUM", plan_text(similar))
 
 
+def test_pairs_are_added_up_by_as_many_tasks_as_they_fill(spark, monkeypatch):
+    monkeypatch.setattr(affinity, "ACTIVE_LIKES", 50)
+    monkeypatch.setattr(affinity, "TASK_ROWS", 10_000)
+    rows = [(u, m, 5.0) for u in range(60) for m in range(100 if u < 40 else 40)]     # 198,000 and 15,600 pairs
+    table = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    similar = affinity.similar_movies(table)
+    assert re.search(r"hashpartitioning\(movie_id_a#\d+L, movie_id_b#\d+L, 22\), REPARTITION_BY_NUM", plan_text(similar))
+    assert {(r.similar_movie_id, r.common_fans) for r in similar.where("movie_id = 0").collect()} == {(m, 60) for m in range(1, 11)}
+
+
 def test_recommendations_are_dealt_by_viewer(spark, monkeypatch):
     monkeypatch.setattr(affinity, "TASK_ROWS", 3_000)
     table = spark.createDataFrame([(u, m, 5.0) for u in range(60) for m in range(100)], "user_id long, movie_id long, rating double")
