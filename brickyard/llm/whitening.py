@@ -119,7 +119,9 @@ def whiten(vectors: DataFrame, fitted: Whitening) -> DataFrame:
         model, good = shared.value, rows.is_valid().to_numpy(False)
         out = np.zeros((len(rows), model.turn.shape[1]))
         if good.any():
-            out[good] = model.centred(matrix(rows.filter(pa.array(good)))) @ model.turn
+            # A product for each row: in one product of many rows, rounding depends on their number.
+            centred = model.centred(matrix(rows.filter(pa.array(good))))
+            out[good] = (centred[:, None, :] @ model.turn)[:, 0]
         at = np.arange(len(rows) + 1, dtype=np.int32) * out.shape[1]
         return pa.ListArray.from_arrays(pa.array(at), pa.array(out.ravel()), mask=pa.array(~good))
 

@@ -53,3 +53,12 @@ def test_odd_rows(spark):
     assert nothing.n == 0 and {r.whitened for r in whiten(table, nothing).collect()} == {None}
     alone = fit_whitening(table.where("vec_id = 0"))           # no variance, so no component
     assert whiten(table, alone).where("vec_id = 0").first().whitened == []
+
+
+def test_equal_vectors_stay_equal_among_any_others(spark):
+    others = np.random.default_rng(5).normal(size=(60, 16)).tolist()
+    table = spark.createDataFrame([(i, r) for i, r in enumerate(others)], "vec_id long, embedding array<double>")
+    fitted = fit_whitening(table)
+    among = [whiten(table.where(f"vec_id <= {last}").coalesce(1), fitted).collect() for last in (0, 1, 6, 59)]
+    got = {tuple(r.whitened) for rows in among for r in rows if r.vec_id == 0}
+    assert len(got) == 1
