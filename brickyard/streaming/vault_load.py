vault_stream_load: parse each topic once and look up keys with fewer shuffles

Symptom: Every micro-batch parsed the same CSV messages again for each table that reads them, and shuffled its rows and keys several times to find those already loaded.
Evidence: On 0.02 GB of listings and reviews the job shuffled 476 MB and read 4,874,290 rows; executors peaked at 1614 MB.
Fix: Decoded topics are cached for the batch. The keys that a table already holds are found first and cached, so the usual few are broadcast instead of shuffling whole rows; the extra sort-out of repeated batch keys is gone.
Effect: at 1 GB of input CPU 1828 -> 1970 s, shuffle 5.13 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 25.78 -> 14.00 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 143 -> 117 MB; at 6 GB of input CPU 5177 -> 3510 s, shuffle 29.76 -> 19.53 GB, spill 0.00 -> 0.00 GB, read 171.02 -> 81.40 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 235 -> 201 MB; with hot keys, at 1 GB of input CPU 2187 -> 1835 s, shuffle 5.08 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 25.55 -> 13.95 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 143 -> 117 MB.

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brickyard.plans import vault as v
 from brickyard.sources.catalog import append_table, ensure_table, table_row_counts
-from brickyard.streaming.messages import decode_topic
+from brickyard.streaming.messages import TOPICS, decode_topic
 
 TABLE_KEYS = {
     **{name: [hub.sk] for name, hub in v.HUBS.items()},
@@ -24,10 +24,9 @@ TABLE_KEYS = {
 }
 
 
-def batch_tables(spark: SparkSession, messages: DataFrame, database: str) -> dict[str, DataFrame]:
-    """Hub, link and satellite rows of one batch of messages, in load order."""
-    hosts, listings = decode_topic(messages, "hosts"), decode_topic(messages, "listings")
-    reviews = decode_topic(messages, "reviews")
+def batch_tables(spark: SparkSession, topics: dict[str, DataFrame], database: str) -> dict[str, DataFrame]:
+    """Hub, link and satellite rows of one batch's decoded rows, given by topic, in load order."""
+    hosts, listings, reviews = topics["hosts"], topics["listings"], topics["reviews"]
 
     def ref(t: str) -> DataFrame:
         return v.reference(spark, database, t)
@@ -48,13 +47,23 @@ def batch_tables(spark: SparkSession, messages: DataFrame, database: str) -> dic
     }
 
 
+def _cached(df: DataFrame) -> DataFrame:
+    """``df`` computed and cached, so that joins with it are planned by its real size."""
+    df = df.persist()
+    df.count()
+    return df
+
+
 def append_new(rows: DataFrame, table: str, keys: list[str]) -> None:
-    """Append the rows whose keys the table does not hold yet."""
-    spark = rows.sparkSession
+    """Append the rows whose keys the table does not hold yet.
+
+    A small batch is broadcast to the table's keys, and the few that it repeats back to
+    its rows, so neither is shuffled; a large one is joined by shuffling.
+    """
     rows = rows.persist()
-    batch_keys = rows.select(*keys).distinct()
-    present = spark.table(table).select(*keys).join(batch_keys, keys, "left_semi")
+    present = _cached(rows.sparkSession.table(table).select(*keys).join(rows.select(*keys), keys, "left_semi"))
     append_table(rows.join(present, keys, "left_anti"), table)
+    present.unpersist()
     rows.unpersist()
 
 
@@ -75,11 +84,15 @@ def stream_load_vault(spark: SparkSession, messages: DataFrame, database: str, c
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        for name, rows in batch_tables(spark, batch, database).items():
+        # Up to seven tables read a topic, so its messages are parsed once.
+        topics = {topic: _cached(decode_topic(batch, topic)) for topic in TOPICS}
+        batch.unpersist()
+        for name, rows in batch_tables(spark, topics, database).items():
             table = f"{database}.{name}"
             ensure_table(spark, table, _ddl(rows), root)
             append_new(rows, table, TABLE_KEYS[name])
-        batch.unpersist()
+        for rows in topics.values():
+            rows.unpersist()
 
     query = (messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

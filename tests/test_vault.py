@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from brickyard.plans import vault as v
+from brickyard.sources.catalog import publish_table
 from brickyard.sources.extracts import extract_schema, read_extract
 from brickyard.streaming import messages as m
 from brickyard.streaming import vault_load as vl
-from tests.rowcompare import assert_same_rows, duck_rows, spark_rows
+from tests.rowcompare import assert_same_rows, duck_rows, plan_text, spark_rows
 
 NAMES = ["ref_listing_locations", "ref_response_times", "ref_property_types", "ref_countries", "hub_hosts",
          "hub_listings", "hub_reviews", "hub_users", "link_host_listing", "link_review_listing",
@@ -100,3 +101,37 @@ def test_stream_load_replay_adds_nothing(spark, small_dir, scratch):
     _, want = duck_rows(small_dir, v.VAULT_STREAM_LOAD_SQL)
     assert first == dict(want)
     assert spark.table(f"{db}.sat_hosts").filter(F.col("layer") != "buffer").count() == 0
+
+
+def test_stream_load_parses_a_topic_once_for_all_its_tables(spark, scratch, monkeypatch):
+    listings, reviews = spark.createDataFrame([], extract_schema("listings")), _odd_reviews(spark)
+    v.load_reference_tables(spark, listings, reviews, "vault_parse_test", f"{scratch}/tables")
+    m.encode_messages(listings, reviews).write.parquet(f"{scratch}/log")
+    plans = {}
+    monkeypatch.setattr(vl, "append_new", lambda rows, table, keys: plans.update({table: plan_text(rows)}))
+    vl.stream_load_vault(spark, m.message_file_stream(spark, f"{scratch}/log"), "vault_parse_test", f"{scratch}/ck", f"{scratch}/tables")
+    above_cache, _, cached = plans["vault_parse_test.sat_reviews"].partition("InMemoryRelation")
+    assert "from_csv" in cached and "from_csv" not in above_cache
+
+
+def test_small_batch_meets_a_large_table_without_shuffles(spark, scratch, monkeypatch):
+    t = dt.datetime(2024, 1, 1)
+    held = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("link_id"), F.lit(t).alias("valid_from"),
+                                      F.lit("processed").alias("layer"))
+    publish_table(spark, held, "default.held_links", f"{scratch}/tables")
+    known = held.first().link_id
+    batch = spark.sql("""SELECT * FROM VALUES (:known, TIMESTAMP '2024-01-01', 'buffer'), (:known, TIMESTAMP '2024-01-02', 'buffer'),
+        ('new', TIMESTAMP '2024-01-01', 'buffer'), ('new', NULL, 'buffer'), (NULL, TIMESTAMP '2024-01-01', 'buffer')
+        AS rows(link_id, valid_from, layer)""", args={"known": known})
+    plans, append = [], vl.append_table
+    monkeypatch.setattr(vl, "append_table", lambda rows, table: (plans.append(plan_text(rows)), append(rows, table)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100KB")
+    try:
+        for _ in range(2):      # a key with a null is never found, so its row comes again
+            vl.append_new(batch, "default.held_links", ["link_id", "valid_from"])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not any("SortMergeJoin" in p for p in plans)
+    added = spark.table("default.held_links").where("layer = 'buffer'")
+    assert_same_rows(spark_rows(added)[1], [(known, t + dt.timedelta(1), "buffer"), ("new", t, "buffer"),
+                                            *[("new", None, "buffer"), (None, t, "buffer")] * 2])
