@@ -12,20 +12,19 @@ def look_up_as_of(asked: DataFrame, versions: DataFrame, key: str, at: str, vali
     versions that began together the largest counts. ``was_known`` tells whether one had
     begun; it is false, and the columns are NULL, for a key without versions.
 
-    Each key and time is looked up once, however many rows ask for it, so a very frequent
-    key brings the window no more rows than it has times and versions.
+    The asking rows pass through their key's window and need no join afterwards. So where
+    many rows ask about one key and time, look up the distinct ones and join the answers.
     """
     version = F.struct(F.col(valid_from).alias("began"), *columns)
-    known = versions.select(key, F.col(valid_from).alias("__at"), version.alias("version"))
-    times = asked.select(key, F.col(at).alias("__at")).distinct().withColumn("version", F.lit(None).cast(known.schema["version"].dataType))
-    asking = F.col("version").isNull()
+    known = (versions.where(F.col(key).isNotNull())
+             .select(key, F.col(valid_from).alias("__at"), version.alias("__version"), F.lit(False).alias("__asking")))
+    asking = asked.withColumns({"__at": F.col(at), "__asking": F.lit(True)})
     # Versions come first among equal times, so that one counts from its own start.
-    so_far = Window.partitionBy(key).orderBy("__at", asking, "version").rowsBetween(Window.unboundedPreceding, 0)
-    found = (known.unionByName(times)
-             .select(key, "__at", asking.alias("asking"), F.last("version", ignorenulls=True).over(so_far).alias("latest"),
-                     F.min("version").over(Window.partitionBy(key)).alias("earliest")).where("asking")
-             .withColumn("in_force", F.coalesce("latest", "earliest")))
-    answers = found.select(F.col(key).alias("__key"), "__at", *[F.col(f"in_force.{c}").alias(c) for c in columns],
-                           F.col("latest").isNotNull().alias("was_known"))
-    return (asked.join(answers, (F.col(key) == F.col("__key")) & (F.col(at) == F.col("__at")), "left")
-            .drop("__key", "__at").withColumn("was_known", F.coalesce("was_known", F.lit(False))))
+    so_far = Window.partitionBy(key).orderBy("__at", "__asking", "__version").rowsBetween(Window.unboundedPreceding, 0)
+    found = (asking.unionByName(known, allowMissingColumns=True)
+             .withColumns({"__latest": F.last("__version", ignorenulls=True).over(so_far),
+                           "__earliest": F.min("__version").over(Window.partitionBy(key))}).where("__asking"))
+    in_force = F.when(F.col(at).isNotNull(), F.coalesce("__latest", "__earliest"))
+    return (found.withColumn("__in_force", in_force)
+            .select(*asked.columns, *[F.col(f"__in_force.{c}").alias(c) for c in columns],
+                    (F.col(at).isNotNull() & F.col("__latest").isNotNull()).alias("was_known")))

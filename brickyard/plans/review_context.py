@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from brickyard.operators.as_of import look_up_as_of
 from brickyard.plans import vault
+from brickyard.session import checkpoint_root
 
 TABLES = ["ref_listing_locations", "ref_countries", "hub_hosts", "hub_listings", "hub_reviews", "hub_users",
           "link_host_listing", "link_review_listing", "link_review_user", "sat_hosts", "sat_listings", "sat_users", "sat_reviews"]
@@ -27,20 +28,24 @@ def reviews_in_context(tables: dict[str, DataFrame]) -> DataFrame:
         return tables[table].groupBy("sk_review").agg(newest).select("sk_review", f"newest.{sk}")
 
     newest = F.max(F.struct(vault.VALID_FROM, "review_date")).alias("newest")
+    # Listings, people and the result all start from these rows, so they are put together once.
+    checkpoint_root(tables["sat_reviews"].sparkSession)
     reviews = (tables["sat_reviews"].groupBy("sk_review").agg(newest)
                .select("sk_review", "newest.review_date", F.col("newest.review_date").cast("timestamp").alias("seen_at"))
                .join(linked("link_review_listing", "sk_listing"), "sk_review", "left")
                .join(linked("link_review_user", "sk_user"), "sk_review", "left")
-               .join(keys("hub_reviews", "review_id"), "sk_review").drop("sk_review"))
+               .join(keys("hub_reviews", "review_id"), "sk_review").drop("sk_review").checkpoint())
 
     def as_of(rows: DataFrame, table: str, key: str, columns: list[str]) -> DataFrame:
         return look_up_as_of(rows, tables[table], key, "seen_at", vault.VALID_FROM, columns)
 
     # What a listing and its host were on a day is the same for all reviews of that day.
     days = reviews.select("sk_listing", "seen_at").distinct()
-    described = as_of(days, "sat_listings", "sk_listing", ["name", "location_id"]).withColumnRenamed("was_known", "listing_known")
-    hosted = as_of(described, "link_host_listing", "sk_listing", ["sk_host"]).drop("was_known")
-    listings = (as_of(hosted, "sat_hosts", "sk_host", ["host_name"]).drop("was_known")
+    hosted = as_of(days, "link_host_listing", "sk_listing", ["sk_host"]).drop("was_known")
+    # A host can have many listings on a day.
+    hosts = as_of(hosted.select("sk_host", "seen_at").distinct(), "sat_hosts", "sk_host", ["host_name"]).drop("was_known")
+    listings = (as_of(hosted, "sat_listings", "sk_listing", ["name", "location_id"]).withColumnRenamed("was_known", "listing_known")
+                .join(hosts, ["sk_host", "seen_at"], "left")
                 .join(tables["ref_listing_locations"].withColumnRenamed("id", "location_id"), "location_id", "left")
                 .join(keys("hub_hosts", "host_id"), "sk_host", "left")
                 .join(keys("hub_listings", "listing_id"), "sk_listing"))
